@@ -19,17 +19,29 @@ from pyspark.sql import types as T
 WORKSPACE_CONF = "spark.basketcast.workspace"
 
 
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and job output.
+
+    It is ``spark.checkpoint.dir`` as the cluster sets it. Where no checkpoint folder is set, as in
+    a bare local session, one is set below ``spark.sql.warehouse.dir`` (shared table storage on a
+    cluster) so that ``DataFrame.checkpoint()`` and table writes work.
+    """
+    sc = spark.sparkContext
+    ckpt = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not ckpt:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_basketcast_checkpoints")
+        ckpt = sc.getCheckpointDir()
+    return ckpt.rstrip("/")
+
+
 def workspace(spark: SparkSession) -> str:
-    """Root folder for job output, from the session settings."""
+    """Root folder for job output: ``spark.basketcast.workspace`` if set, else a ``basketcast``
+    folder beside the checkpoints."""
     root = spark.conf.get(WORKSPACE_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not ckpt:
-        raise RuntimeError(
-            f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a shared folder for job output"
-        )
-    return ckpt.rstrip("/") + "/basketcast"
+    return checkpoint_root(spark) + "/basketcast"
 
 
 def new_location(spark: SparkSession, name: str) -> str:
