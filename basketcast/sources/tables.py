@@ -133,3 +133,62 @@ def current_version(spark: SparkSession, name: str) -> str | None:
         if fs.exists(marker):
             return v
     return None
+
+
+# Keyed tables maintained by streaming jobs: each micro-batch appends the rows it changed as one
+# committed batch folder; the table's current state is, per key, the row of the latest batch.
+
+
+def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as micro-batch ``batch_id`` of the table at ``root``, exactly once.
+
+    A batch that a previous attempt already committed is skipped, since replaying a micro-batch
+    yields the same rows. An attempt that failed midway leaves an uncommitted folder, which
+    readers ignore; the retry writes beside it.
+    """
+    spark = df.sparkSession
+    fs, base = _fs(spark, root)
+    prefix = f"batch={int(batch_id):012d}"
+    if fs.exists(base):
+        for st in fs.listStatus(base):
+            name = st.getPath().getName()
+            if name.split("-")[0] == prefix and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                return
+    out = f"{root.rstrip('/')}/{prefix}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(out)
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(batch id, folder)`` of every committed batch of the table at ``root``, one per id."""
+    fs, base = _fs(spark, root)
+    if not fs.exists(base):
+        return []
+    chosen: dict[int, str] = {}
+    for st in fs.listStatus(base):
+        name = st.getPath().getName()
+        if not name.startswith("batch=") or not fs.exists(st.getPath().suffix("/_SUCCESS")):
+            continue
+        bid = int(name.split("-")[0][len("batch="):])
+        path = st.getPath().toString()
+        if bid not in chosen or path < chosen[bid]:
+            chosen[bid] = path
+    return sorted(chosen.items())
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All committed batch rows of the table at ``root`` with their ``batch_id``, in one scan."""
+    paths = [path for _, path in committed_batches(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("bigint"))
+    rows = spark.read.schema(schema).parquet(*paths)
+    bid = F.regexp_extract(F.input_file_name(), "/batch=([0-9]+)-", 1).cast("bigint")
+    return rows.withColumn("batch_id", bid)
+
+
+def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the highest ``batch_id``: the current state of an upserted table."""
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    best = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
+    )
+    return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
