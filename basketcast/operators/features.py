@@ -49,11 +49,15 @@ def histories_from_log(sessions: DataFrame) -> DataFrame:
     )
 
 
-def session_stats(histories: DataFrame, alpha: float = DEFAULT_ALPHA) -> tuple[DataFrame, DataFrame]:
-    """Per-session statistics and the per-(session, item) reduction of the history.
-
-    Returns ``(stats, items)``: ``stats`` is ``(session, n, max_ts, min_ts, last_aid)`` and ``items``
-    is ``(session, aid, cnt, sum_d, max_d, item_last_ts, last_d)``.
+def history_items(histories: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """Per-(session, item) reduction of the histories, carrying the session's statistics.
+
+    Rows: ``(session, aid, cnt, sum_d, max_d, item_last_ts, last_d, n, max_ts, min_ts, last_aid)``
+    where ``cnt`` counts the item's events, ``sum_d``/``max_d`` aggregate their recency weights,
+    ``item_last_ts`` is the item's latest ts, ``last_d`` is set on the item of the session's last
+    event, and ``n``, ``max_ts``, ``min_ts``, ``last_aid`` describe the whole session. Session
+    statistics are computed inside each history row before the explode, so this is the only
+    consumer of the histories.
     """
     ts = F.transform("hist", lambda e: e["ts"])
     stats = histories.select(
@@ -64,26 +68,33 @@ def session_stats(histories: DataFrame, alpha: float = DEFAULT_ALPHA) -> tuple[D
         F.array_min(ts).alias("min_ts"),
         F.element_at("hist", -1)["aid"].alias("last_aid"),
     )
-    ev = stats.select("session", "n", "max_ts", F.posexplode("hist").alias("p", "e")).select(
-        "session",
+    ev = stats.select(
+        "session", "n", "max_ts", "min_ts", "last_aid", F.posexplode("hist").alias("p", "e")
+    ).select(
+        "session", "n", "max_ts", "min_ts", "last_aid",
         F.col("e.aid").alias("aid"),
         F.col("e.ts").alias("ts"),
         F.exp(F.lit(-float(alpha)) * (F.col("max_ts") - F.col("e.ts")).cast("double")).alias("d"),
         (F.col("p") == F.col("n") - 1).alias("is_last"),
     )
-    items = ev.groupBy("session", "aid").agg(
+    return ev.groupBy("session", "aid").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.sum("d").alias("sum_d"),
         F.max("d").alias("max_d"),
         F.max("ts").alias("item_last_ts"),
         F.max(F.when(F.col("is_last"), F.col("d"))).alias("last_d"),
+        F.first("n").alias("n"),
+        F.first("max_ts").alias("max_ts"),
+        F.first("min_ts").alias("min_ts"),
+        F.first("last_aid").alias("last_aid"),
     )
-    return stats.drop("hist"), items
 
 
 def covis_aggregates(items: DataFrame, matrix: DataFrame) -> DataFrame:
     """Per ``(session, candidate)`` sums, maxima and last-event values of ``s_i`` and ``s_i * d_i``."""
-    j = items.join(matrix.select("aid", "neighbor", "weight"), "aid")
+    j = items.select("session", "aid", "cnt", "sum_d", "max_d", "last_d").join(
+        matrix.select("aid", "neighbor", "weight"), "aid"
+    )
     w = F.col("weight")
     return j.groupBy("session", F.col("neighbor").alias("candidate")).agg(
         F.max(w).alias("co_max"),
@@ -96,19 +107,20 @@ def covis_aggregates(items: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
-def extended_features(
-    candidates: DataFrame, histories: DataFrame, matrix: DataFrame, alpha: float = DEFAULT_ALPHA
-) -> DataFrame:
-    """The 19 columns ``session, candidate`` and :data:`EXTENDED_FEATURES`.
+def features_from_items(candidates: DataFrame, items: DataFrame, matrix: DataFrame) -> DataFrame:
+    """The 19 columns ``session, candidate`` and :data:`EXTENDED_FEATURES` from
+    :func:`history_items` rows.
 
     ``candidates`` is ``(session, candidate, score)``; candidates whose session has no history are
-    dropped.
+    dropped. Writing ``items`` as a table first lets its three uses here read it instead of
+    recomputing it.
     """
-    stats, items = session_stats(histories, alpha)
-    agg = covis_aggregates(items, matrix)
-    seen = items.select(
-        "session", F.col("aid").alias("candidate"), "item_last_ts"
+    stats = items.groupBy("session").agg(
+        F.max("n").alias("n"), F.max("max_ts").alias("max_ts"),
+        F.max("min_ts").alias("min_ts"), F.max("last_aid").alias("last_aid"),
     )
+    agg = covis_aggregates(items, matrix)
+    seen = items.select("session", F.col("aid").alias("candidate"), "item_last_ts")
     c = candidates.select("session", "candidate", F.col("score").cast("double").alias("base_score"))
     j = (
         c.join(stats, "session")
@@ -146,6 +158,13 @@ def extended_features(
     )
 
 
+def extended_features(
+    candidates: DataFrame, histories: DataFrame, matrix: DataFrame, alpha: float = DEFAULT_ALPHA
+) -> DataFrame:
+    """The 19 columns ``session, candidate`` and :data:`EXTENDED_FEATURES`."""
+    return features_from_items(candidates, history_items(histories, alpha), matrix)
+
+
 def base_features(
     candidates: DataFrame, histories: DataFrame, matrix: DataFrame, alpha: float = DEFAULT_ALPHA
 ) -> DataFrame:

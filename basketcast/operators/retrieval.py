@@ -105,23 +105,28 @@ def candidate_pool(
 
     A popular item that was scored but ranks below ``k`` appears under neither source. Sessions in
     ``sessions`` without scores get all popular items.
+
+    One pass over the scores: after the per-session ranking (already partitioned by session), a
+    single aggregate per session keeps the top ``k`` and the scored popular items, which a left
+    join to the session ids turns into both kinds of rows.
     """
     ranked_scores = rank_scores(scores)
-    co_vis = ranked_scores.where(F.col("rank") <= k).select(
-        "session", "candidate", F.col("score").cast("double").alias("score"), F.lit("co_vis").alias("source")
+    per_session = ranked_scores.groupBy("session").agg(
+        F.collect_list(
+            F.when(F.col("rank") <= k, F.struct("rank", "candidate", F.col("score").cast("double").alias("score")))
+        ).alias("top"),
+        F.collect_list(F.when(F.array_contains(popular, F.col("candidate")), F.col("candidate"))).alias("seen"),
+    )
+    joined = sessions.select("session").join(per_session, "session", "left").select(
+        "session", "top", F.array_except(popular, F.coalesce("seen", empty_items())).alias("missing")
     )
-    scored_popular = ranked_scores.where(F.array_contains(popular, F.col("candidate"))).groupBy(
-        "session"
-    ).agg(F.collect_list("candidate").alias("seen"))
-    missing = (
-        sessions.select("session")
-        .join(scored_popular, "session", "left")
-        .select("session", F.array_except(popular, F.coalesce("seen", empty_items())).alias("m"))
+    co_vis = F.transform(
+        F.array_sort(F.coalesce("top", F.array().cast("array<struct<rank:int,candidate:bigint,score:double>>"))),
+        lambda x: F.struct(x["candidate"].alias("candidate"), x["score"].alias("score"), F.lit("co_vis").alias("source")),
     )
-    pop_rows = missing.select(
-        "session",
-        F.explode("m").alias("candidate"),
-        F.lit(0.0).alias("score"),
-        F.lit("popular").alias("source"),
+    pop_rows = F.transform(
+        F.col("missing"),
+        lambda c: F.struct(c.alias("candidate"), F.lit(0.0).alias("score"), F.lit("popular").alias("source")),
     )
-    return co_vis.unionByName(pop_rows)
+    rows = joined.select("session", F.explode(F.concat(co_vis, pop_rows)).alias("r"))
+    return rows.select("session", "r.candidate", "r.score", "r.source")

@@ -49,15 +49,24 @@ def popular_items(sessions: DataFrame, k: int = N_POPULAR) -> Column:
     return pop.popular_array(pop.item_popularity(sessions), k)
 
 
-def pool_from_log(sessions: DataFrame, matrix_log: DataFrame) -> DataFrame:
-    """First-generation pool: typed matrix and popular list from ``matrix_log``."""
-    matrix = cv.typed_adjacent_matrix(matrix_log)
+def pool_from_log(sessions: DataFrame, matrix_log: DataFrame, matrix: DataFrame | None = None) -> DataFrame:
+    """First-generation pool: typed matrix (built here unless given) and popular list from
+    ``matrix_log``."""
+    if matrix is None:
+        matrix = cv.typed_adjacent_matrix(matrix_log)
     return generate_candidates(sessions, matrix, popular_items(matrix_log))
 
 
+def staged_log(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The distinct sessions of a log, written once as a table for jobs that use the log in
+    several branches (matrix, popular list, recent clicks, histories): each branch then scans the
+    written table instead of de-duplicating the log again."""
+    return write_and_reload(load_log(spark, data_dir, table), f"{table}_distinct")
+
+
 def train_candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwritten first-generation pool of the training sessions."""
-    train = load_log(spark, data_dir, "train_sessions")
+    train = staged_log(spark, data_dir, "train_sessions")
     return pool_from_log(train, train)
 
 
@@ -70,7 +79,7 @@ def train_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 candidates per test session, with matrix and popularity built from the test log
     itself; written as a table."""
-    test = load_log(spark, data_dir, "test_sessions")
+    test = staged_log(spark, data_dir, "test_sessions")
     return write_and_reload(pool_from_log(test, test), "test_candidates")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators import covis as cv
 from basketcast.operators import features as ft
-from basketcast.plans.candidates import train_candidate_pool
+from basketcast.plans.candidates import pool_from_log, staged_log
 from basketcast.plans.stored import stored_matrix
 from basketcast.sources.logs import load_log
 from basketcast.sources.stored import click_matrix, conform_candidates, parse_store
@@ -25,21 +25,32 @@ def stored_click_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_matrix(stored_matrix(spark, data_dir, ("clicks",)))
 
 
+def staged_history_items(sessions: DataFrame) -> DataFrame:
+    """Per-(session, item) history summaries of ``sessions``, written as a table; the feature
+    assembly reads it three times."""
+    return write_and_reload(ft.history_items(ft.histories_from_log(sessions)), "history_items")
+
+
 def train_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unwritten base features of the training candidate pool against the training click matrix."""
-    train = load_log(spark, data_dir, "train_sessions")
-    matrix = click_matrix(cv.typed_adjacent_matrix(train))
-    return ft.base_features(train_candidate_pool(spark, data_dir), ft.histories_from_log(train), matrix)
+    """Base features of the training candidate pool against the training click matrix.
+
+    The training log feeds the matrix, the popular list, the recent clicks and the histories, so
+    its distinct sessions are written once and read by each.
+    """
+    train = staged_log(spark, data_dir, "train_sessions")
+    matrix = cv.typed_adjacent_matrix(train)
+    pool = pool_from_log(train, train, matrix)
+    feats = ft.features_from_items(pool, staged_history_items(train), click_matrix(matrix))
+    return feats.select("session", "candidate", *ft.BASE_FEATURES)
 
 
 def test_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unwritten base features of the stored test candidates against the stored click matrix."""
+    """Base features of the stored test candidates against the stored click matrix."""
     test = load_log(spark, data_dir, "test_sessions")
-    return ft.base_features(
-        stored_candidates(spark, data_dir),
-        ft.histories_from_log(test),
-        stored_click_matrix(spark, data_dir),
+    feats = ft.features_from_items(
+        stored_candidates(spark, data_dir), staged_history_items(test), stored_click_matrix(spark, data_dir)
     )
+    return feats.select("session", "candidate", *ft.BASE_FEATURES)
 
 
 def base_features_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +87,9 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     dropped candidates are counted per reason in a side table.
     """
     cands = stored_candidates(spark, data_dir)
-    store = store_histories(spark.read.parquet(f"{data_dir}/session_store.parquet"))
+    store = write_and_reload(
+        store_histories(spark.read.parquet(f"{data_dir}/session_store.parquet")), "store_histories"
+    )
     keyed = cands.join(
         store, F.col("session").cast("string") == F.col("key"), "left"
     ).drop("key")
@@ -89,17 +102,16 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("key").try_cast("bigint").alias("session"), "hist")
         .where(F.col("session").isNotNull() & (F.col("session").cast("string") == F.col("key")))
     )
-    feats = ft.extended_features(cands, histories, stored_click_matrix(spark, data_dir))
+    items = write_and_reload(ft.history_items(histories), "history_items")
+    feats = ft.features_from_items(cands, items, stored_click_matrix(spark, data_dir))
     return write_and_reload(feats, "extended_features")
 
 
 def extended_features_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seventeen features for the stored candidates, with histories from the test session log."""
     test = load_log(spark, data_dir, "test_sessions")
-    feats = ft.extended_features(
-        stored_candidates(spark, data_dir),
-        ft.histories_from_log(test),
-        stored_click_matrix(spark, data_dir),
+    feats = ft.features_from_items(
+        stored_candidates(spark, data_dir), staged_history_items(test), stored_click_matrix(spark, data_dir)
     )
     return write_and_reload(feats, "extended_features_from_log")
 
