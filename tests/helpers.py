@@ -34,7 +34,7 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
 
 def _plain(v):
     if isinstance(v, (list, np.ndarray)):
-        return str([x.asDict(recursive=True) if hasattr(x, "asDict") else x for x in v])
+        return str([x.asDict(recursive=True) if hasattr(x, "asDict") else (x.item() if isinstance(x, np.generic) else x) for x in v])
     if hasattr(v, "asDict"):
         return str(v.asDict(recursive=True))
     return None if v is None else str(v)
