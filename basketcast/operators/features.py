@@ -13,10 +13,12 @@ never negative, so a missing candidate's max and sum are 0, and means and deviat
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import DEFAULT_ALPHA
+from basketcast.operators.popularity import popular_array
+from basketcast.operators.skew import salted_join
 
 BASE_FEATURES = (
     "base_score",
@@ -90,10 +92,18 @@ def history_items(histories: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFra
     )
 
 
-def covis_aggregates(items: DataFrame, matrix: DataFrame) -> DataFrame:
-    """Per ``(session, candidate)`` sums, maxima and last-event values of ``s_i`` and ``s_i * d_i``."""
-    j = items.select("session", "aid", "cnt", "sum_d", "max_d", "last_d").join(
-        matrix.select("aid", "neighbor", "weight"), "aid"
+def covis_aggregates(items: DataFrame, matrix: DataFrame, hot: Column | None = None) -> DataFrame:
+    """Per ``(session, candidate)`` sums, maxima and last-event values of ``s_i`` and ``s_i * d_i``.
+
+    ``hot`` (a bounded array of popular items) spreads the join rows of those items over several
+    tasks.
+    """
+    j = salted_join(
+        items.select("session", "aid", "cnt", "sum_d", "max_d", "last_d"),
+        matrix.select("aid", "neighbor", "weight"),
+        "aid",
+        hot,
+        "session",
     )
     w = F.col("weight")
     return j.groupBy("session", F.col("neighbor").alias("candidate")).agg(
@@ -107,7 +117,15 @@ def covis_aggregates(items: DataFrame, matrix: DataFrame) -> DataFrame:
     )
 
 
-def features_from_items(candidates: DataFrame, items: DataFrame, matrix: DataFrame) -> DataFrame:
+def hot_items(items: DataFrame, k: int = 50) -> Column:
+    """The ``k`` items with most history events in :func:`history_items` rows, as an array."""
+    counts = items.where(F.col("aid").isNotNull()).groupBy("aid").agg(F.sum("cnt").alias("n"))
+    return popular_array(counts, k)
+
+
+def features_from_items(
+    candidates: DataFrame, items: DataFrame, matrix: DataFrame, hot: Column | None = None
+) -> DataFrame:
     """The 19 columns ``session, candidate`` and :data:`EXTENDED_FEATURES` from
     :func:`history_items` rows.
 
@@ -119,7 +137,7 @@ def features_from_items(candidates: DataFrame, items: DataFrame, matrix: DataFra
         F.max("n").alias("n"), F.max("max_ts").alias("max_ts"),
         F.max("min_ts").alias("min_ts"), F.max("last_aid").alias("last_aid"),
     )
-    agg = covis_aggregates(items, matrix)
+    agg = covis_aggregates(items, matrix, hot)
     seen = items.select("session", F.col("aid").alias("candidate"), "item_last_ts")
     c = candidates.select("session", "candidate", F.col("score").cast("double").alias("base_score"))
     j = (

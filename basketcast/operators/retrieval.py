@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from basketcast.functions.columns import KIND_WEIGHT_X2
 from basketcast.operators.sequences import indexed, last_n, of_type
+from basketcast.operators.skew import salted_join
 
 
 def recent_clicks(sessions: DataFrame, n: int) -> DataFrame:
@@ -36,13 +37,14 @@ def kind_weight_x2(kind: Column) -> Column:
     return expr.otherwise(F.lit(0))
 
 
-def score_blended(recent: DataFrame, covis: DataFrame, n: int = 20) -> DataFrame:
+def score_blended(recent: DataFrame, covis: DataFrame, n: int = 20, hot: Column | None = None) -> DataFrame:
     """``(session, candidate, score)`` = sum of ``(j / n) * kind weight * edge weight``.
 
     Computed as ``sum(j * 2 * kind weight * weight) / (2 n)`` so that integer matrices give exact
-    sums (and exact ties) whatever the partitioning.
+    sums (and exact ties) whatever the partitioning. ``hot`` (a bounded array of popular items)
+    spreads the join rows of those items over several tasks.
     """
-    joined = recent.join(covis.select("kind", "aid", "neighbor", "weight"), "aid")
+    joined = salted_join(recent, covis.select("kind", "aid", "neighbor", "weight"), "aid", hot, "session")
     x = F.col("jsum") * kind_weight_x2(F.col("kind")) * F.col("weight")
     return (
         joined.select("session", F.col("neighbor").alias("candidate"), x.alias("x"))
@@ -52,9 +54,9 @@ def score_blended(recent: DataFrame, covis: DataFrame, n: int = 20) -> DataFrame
     )
 
 
-def score_recent(recent: DataFrame, covis: DataFrame) -> DataFrame:
+def score_recent(recent: DataFrame, covis: DataFrame, hot: Column | None = None) -> DataFrame:
     """``(session, candidate, score)`` = sum of edge weights over the recent clicks."""
-    joined = recent.join(covis.select("aid", "neighbor", "weight"), "aid")
+    joined = salted_join(recent, covis.select("aid", "neighbor", "weight"), "aid", hot, "session")
     return (
         joined.select(
             "session", F.col("neighbor").alias("candidate"), (F.col("cnt") * F.col("weight")).alias("x")

@@ -40,7 +40,7 @@ def generate_candidates(
     """
     if skip_clickless:
         sessions = sessions.where(F.size(of_type(indexed(), "clicks")) > 0)
-    scores = rt.score_blended(rt.recent_clicks(sessions, n_clicks), matrix, n_clicks)
+    scores = rt.score_blended(rt.recent_clicks(sessions, n_clicks), matrix, n_clicks, hot=popular)
     return rt.candidate_pool(sessions, scores, popular, k)
 
 

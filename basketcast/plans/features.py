@@ -40,15 +40,16 @@ def train_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     train = staged_log(spark, data_dir, "train_sessions")
     matrix = cv.typed_adjacent_matrix(train)
     pool = pool_from_log(train, train, matrix)
-    feats = ft.features_from_items(pool, staged_history_items(train), click_matrix(matrix))
+    items = staged_history_items(train)
+    feats = ft.features_from_items(pool, items, click_matrix(matrix), ft.hot_items(items))
     return feats.select("session", "candidate", *ft.BASE_FEATURES)
 
 
 def test_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base features of the stored test candidates against the stored click matrix."""
-    test = load_log(spark, data_dir, "test_sessions")
+    items = staged_history_items(load_log(spark, data_dir, "test_sessions"))
     feats = ft.features_from_items(
-        stored_candidates(spark, data_dir), staged_history_items(test), stored_click_matrix(spark, data_dir)
+        stored_candidates(spark, data_dir), items, stored_click_matrix(spark, data_dir), ft.hot_items(items)
     )
     return feats.select("session", "candidate", *ft.BASE_FEATURES)
 
@@ -103,15 +104,15 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("session").isNotNull() & (F.col("session").cast("string") == F.col("key")))
     )
     items = write_and_reload(ft.history_items(histories), "history_items")
-    feats = ft.features_from_items(cands, items, stored_click_matrix(spark, data_dir))
+    feats = ft.features_from_items(cands, items, stored_click_matrix(spark, data_dir), ft.hot_items(items))
     return write_and_reload(feats, "extended_features")
 
 
 def extended_features_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seventeen features for the stored candidates, with histories from the test session log."""
-    test = load_log(spark, data_dir, "test_sessions")
+    items = staged_history_items(load_log(spark, data_dir, "test_sessions"))
     feats = ft.features_from_items(
-        stored_candidates(spark, data_dir), staged_history_items(test), stored_click_matrix(spark, data_dir)
+        stored_candidates(spark, data_dir), items, stored_click_matrix(spark, data_dir), ft.hot_items(items)
     )
     return write_and_reload(feats, "extended_features_from_log")
 
