@@ -18,7 +18,7 @@ from basketcast.operators import retrieval as rt
 from basketcast.operators.sequences import indexed, of_type
 from basketcast.plans.stored import stored_matrix
 from basketcast.sources.logs import load_log
-from basketcast.sources.tables import write_and_reload
+from basketcast.sources.tables import Reuse, no_reuse, write_and_reload
 
 N_CLICKS = 20
 N_SCORED = 50
@@ -57,30 +57,29 @@ def pool_from_log(sessions: DataFrame, matrix_log: DataFrame, matrix: DataFrame
     return generate_candidates(sessions, matrix, popular_items(matrix_log))
 
 
-def staged_log(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The distinct sessions of a log, written once as a table for jobs that use the log in
-    several branches (matrix, popular list, recent clicks, histories): each branch then scans the
-    written table instead of de-duplicating the log again."""
-    return write_and_reload(load_log(spark, data_dir, table), f"{table}_distinct")
+def train_candidate_pool(spark: SparkSession, data_dir: str, keep=no_reuse) -> DataFrame:
+    """Unwritten first-generation pool of the training sessions.
 
-
-def train_candidate_pool(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unwritten first-generation pool of the training sessions."""
-    train = staged_log(spark, data_dir, "train_sessions")
+    The distinct training sessions feed the matrix, the popular list and the recent clicks; with
+    a :class:`Reuse` as ``keep`` they are de-duplicated once for all three.
+    """
+    train = keep(load_log(spark, data_dir, "train_sessions"))
     return pool_from_log(train, train)
 
 
 def train_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 candidates per training session from the typed matrix and training popularity;
     written as a table."""
-    return write_and_reload(train_candidate_pool(spark, data_dir), "train_candidates")
+    with Reuse() as keep:
+        return write_and_reload(train_candidate_pool(spark, data_dir, keep), "train_candidates")
 
 
 def test_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 100 candidates per test session, with matrix and popularity built from the test log
     itself; written as a table."""
-    test = staged_log(spark, data_dir, "test_sessions")
-    return write_and_reload(pool_from_log(test, test), "test_candidates")
+    with Reuse() as keep:
+        test = keep(load_log(spark, data_dir, "test_sessions"))
+        return write_and_reload(pool_from_log(test, test), "test_candidates")
 
 
 def _stored_pool(spark: SparkSession, data_dir: str, log: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from basketcast.operators import covis as cv
 from basketcast.operators import features as ft
-from basketcast.plans.candidates import pool_from_log, staged_log
+from basketcast.plans.candidates import pool_from_log
 from basketcast.plans.stored import stored_matrix
 from basketcast.sources.logs import load_log
 from basketcast.sources.stored import click_matrix, conform_candidates, parse_store
-from basketcast.sources.tables import write_and_reload, write_table
+from basketcast.sources.tables import Reuse, no_reuse, write_and_reload, write_table
 
 
 def stored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,29 +25,24 @@ def stored_click_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_matrix(stored_matrix(spark, data_dir, ("clicks",)))
 
 
-def staged_history_items(sessions: DataFrame) -> DataFrame:
-    """Per-(session, item) history summaries of ``sessions``, written as a table; the feature
-    assembly reads it three times."""
-    return write_and_reload(ft.history_items(ft.histories_from_log(sessions)), "history_items")
-
-
-def train_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_feature_frame(spark: SparkSession, data_dir: str, keep=no_reuse) -> DataFrame:
     """Base features of the training candidate pool against the training click matrix.
 
-    The training log feeds the matrix, the popular list, the recent clicks and the histories, so
-    its distinct sessions are written once and read by each.
+    The distinct training sessions feed the matrix, the popular list, the recent clicks and the
+    histories; the matrix feeds the pool and the features; the history summaries are read three
+    times. With a :class:`Reuse` as ``keep`` each of them is computed once.
     """
-    train = staged_log(spark, data_dir, "train_sessions")
-    matrix = cv.typed_adjacent_matrix(train)
+    train = keep(load_log(spark, data_dir, "train_sessions"))
+    matrix = keep(cv.typed_adjacent_matrix(train))
     pool = pool_from_log(train, train, matrix)
-    items = staged_history_items(train)
+    items = keep(ft.history_items(ft.histories_from_log(train)))
     feats = ft.features_from_items(pool, items, click_matrix(matrix), ft.hot_items(items))
     return feats.select("session", "candidate", *ft.BASE_FEATURES)
 
 
-def test_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def test_feature_frame(spark: SparkSession, data_dir: str, keep=no_reuse) -> DataFrame:
     """Base features of the stored test candidates against the stored click matrix."""
-    items = staged_history_items(load_log(spark, data_dir, "test_sessions"))
+    items = keep(ft.history_items(ft.histories_from_log(load_log(spark, data_dir, "test_sessions"))))
     feats = ft.features_from_items(
         stored_candidates(spark, data_dir), items, stored_click_matrix(spark, data_dir), ft.hot_items(items)
     )
@@ -56,12 +51,14 @@ def test_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def base_features_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight base features for every training candidate; written as a table."""
-    return write_and_reload(train_feature_frame(spark, data_dir), "base_features_train")
+    with Reuse() as keep:
+        return write_and_reload(train_feature_frame(spark, data_dir, keep), "base_features_train")
 
 
 def base_features_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight base features for the stored test candidates; written as a table."""
-    return write_and_reload(test_feature_frame(spark, data_dir), "base_features_test")
+    with Reuse() as keep:
+        return write_and_reload(test_feature_frame(spark, data_dir, keep), "base_features_test")
 
 
 def store_histories(store: DataFrame) -> DataFrame:
@@ -87,10 +84,13 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     A candidate whose session has no store row, or whose row cannot be decoded, is dropped; the
     dropped candidates are counted per reason in a side table.
     """
-    cands = stored_candidates(spark, data_dir)
-    store = write_and_reload(
-        store_histories(spark.read.parquet(f"{data_dir}/session_store.parquet")), "store_histories"
-    )
+    with Reuse() as keep:
+        return _extended_from_store(spark, data_dir, keep)
+
+
+def _extended_from_store(spark: SparkSession, data_dir: str, keep: Reuse) -> DataFrame:
+    cands = keep(stored_candidates(spark, data_dir))
+    store = keep(store_histories(spark.read.parquet(f"{data_dir}/session_store.parquet")))
     keyed = cands.join(
         store, F.col("session").cast("string") == F.col("key"), "left"
     ).drop("key")
@@ -103,18 +103,19 @@ def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.col("key").try_cast("bigint").alias("session"), "hist")
         .where(F.col("session").isNotNull() & (F.col("session").cast("string") == F.col("key")))
     )
-    items = write_and_reload(ft.history_items(histories), "history_items")
+    items = keep(ft.history_items(histories))
     feats = ft.features_from_items(cands, items, stored_click_matrix(spark, data_dir), ft.hot_items(items))
     return write_and_reload(feats, "extended_features")
 
 
 def extended_features_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seventeen features for the stored candidates, with histories from the test session log."""
-    items = staged_history_items(load_log(spark, data_dir, "test_sessions"))
-    feats = ft.features_from_items(
-        stored_candidates(spark, data_dir), items, stored_click_matrix(spark, data_dir), ft.hot_items(items)
-    )
-    return write_and_reload(feats, "extended_features_from_log")
+    with Reuse() as keep:
+        items = keep(ft.history_items(ft.histories_from_log(load_log(spark, data_dir, "test_sessions"))))
+        feats = ft.features_from_items(
+            stored_candidates(spark, data_dir), items, stored_click_matrix(spark, data_dir), ft.hot_items(items)
+        )
+        return write_and_reload(feats, "extended_features_from_log")
 
 
 def profile_features(features: DataFrame, columns: tuple[str, ...] = ft.BASE_FEATURES) -> DataFrame:

@@ -17,7 +17,7 @@ from basketcast.plans.features import stored_candidates, stored_click_matrix, te
 from basketcast.plans.labels import TARGETS, future_labels, labeled_training_rows
 from basketcast.sources.logs import load_log
 from basketcast.sources.stored import click_matrix
-from basketcast.sources.tables import new_location, write_and_reload, write_submission_and_reload
+from basketcast.sources.tables import Reuse, new_location, write_and_reload, write_submission_and_reload
 
 
 def fit_and_save(labeled: DataFrame, root: str) -> DataFrame:
@@ -69,7 +69,8 @@ def ranked_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the stored test candidates with the three saved rankers and write each session's top
     20 per event type as a submission CSV."""
     root = _model_root(train_rankers(spark, data_dir))
-    features = write_and_reload(test_feature_frame(spark, data_dir), "base_features_test")
+    with Reuse() as keep:
+        features = write_and_reload(test_feature_frame(spark, data_dir, keep), "base_features_test")
     return write_submission_and_reload(rank_and_format(features, root), "ranked_submission")
 
 

@@ -157,3 +157,23 @@ def build_session_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session store built from the test log: one text-keyed row per non-empty session."""
     store = build_store(load_log(spark, data_dir, "test_sessions"))
     return write_and_reload(store, "session_store")
+
+
+def matrix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind, how a fresh windowed build over the training log differs from the stored matrix:
+    edges in each, shared edges, edges the build would add or drop, and the mean absolute weight
+    change over shared edges. Tells whether the stored matrix is due for a rebuild."""
+    old = stored_matrix(spark, data_dir).select("kind", "aid", "neighbor", F.col("weight").alias("w_old"))
+    new = cv.windowed_matrices(load_log(spark, data_dir, "train_sessions")).select(
+        "kind", "aid", "neighbor", F.col("weight").alias("w_new")
+    )
+    both = old.join(new, ["kind", "aid", "neighbor"], "full_outer")
+    shared = F.col("w_old").isNotNull() & F.col("w_new").isNotNull()
+    return both.groupBy("kind").agg(
+        F.count("w_old").alias("stored_edges"),
+        F.count("w_new").alias("fresh_edges"),
+        F.count(F.when(shared, 1)).alias("shared_edges"),
+        F.count(F.when(F.col("w_old").isNull(), 1)).alias("added_edges"),
+        F.count(F.when(F.col("w_new").isNull(), 1)).alias("dropped_edges"),
+        F.avg(F.when(shared, F.abs(F.col("w_new") - F.col("w_old")))).alias("mean_abs_weight_change"),
+    )

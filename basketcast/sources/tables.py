@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,7 +182,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     if not paths:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("bigint"))
     rows = spark.read.schema(schema).parquet(*paths)
-    bid = F.regexp_extract(F.input_file_name(), "/batch=([0-9]+)-", 1).cast("bigint")
+    bid = F.regexp_extract(F.col("_metadata.file_path"), "/batch=([0-9]+)-", 1).cast("bigint")
     return rows.withColumn("batch_id", bid)
 
 
@@ -192,3 +193,35 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
     )
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+class Reuse:
+    """Keeps DataFrames that several branches of one job read, for the length of a ``with`` block.
+
+    ``keep(df)`` persists ``df`` (memory, spilling to disk) so the branches share one computation
+    instead of each recomputing it, e.g. one de-duplication of a log feeding a matrix, a popular
+    list and the recent clicks. Leaving the block releases them, so the job's action (a table
+    write) must happen inside it. A lost executor's blocks are recomputed from the lineage.
+    """
+
+    def __init__(self) -> None:
+        self._held: list[DataFrame] = []
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(kept)
+        return kept
+
+    def __enter__(self) -> "Reuse":
+        return self
+
+    def __exit__(self, *exc) -> bool:
+        for df in self._held:
+            df.unpersist()
+        self._held.clear()
+        return False
+
+
+def no_reuse(df: DataFrame) -> DataFrame:
+    """Stand-in for :class:`Reuse` when a caller does not run an action of its own."""
+    return df
