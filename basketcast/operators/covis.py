@@ -154,13 +154,3 @@ def windowed_matrices(
     kind = route_pair(F.col("a.type"), F.col("b.type"))
     weight = exp_decay(time_gap(F.col("a.ts"), F.col("b.ts")), alpha)
     return top_neighbors(accumulate(emit_edges(pairs, kind, weight)), k)
-
-
-def windowed_pair_edges(
-    sessions: DataFrame, window: int = 3, alpha: float = DEFAULT_ALPHA
-) -> DataFrame:
-    """Un-accumulated windowed edges ``(kind, aid, neighbor, w)``, for incremental maintenance."""
-    pairs = _explode_pairs(sessions, window_pairs(time_ordered(), window))
-    kind = route_pair(F.col("a.type"), F.col("b.type"))
-    weight = exp_decay(time_gap(F.col("a.ts"), F.col("b.ts")), alpha)
-    return emit_edges(pairs, kind, weight)

@@ -10,9 +10,9 @@ from basketcast.operators import labels as lb
 from basketcast.operators import ranking as rk
 from basketcast.operators.features import BASE_FEATURES
 from basketcast.plans import stored
-from basketcast.sources.logs import SESSION_SCHEMA, check_session_schema
+from basketcast.sources.logs import SESSION_SCHEMA, check_session_schema, read_sessions_json
 from basketcast.sources.stored import build_store, conform_candidates, parse_store, store_events
-from basketcast.sources.tables import read_submission, write_submission
+from basketcast.sources.tables import current_version, read_submission, write_submission
 
 
 @pytest.fixture(scope="module")
@@ -104,3 +104,28 @@ def test_compacted_candidate_files_keep_every_row(spark, data_root):
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, src.collect()), key=str)
     folder = out.inputFiles()[0].rsplit("/", 1)[0].replace("file://", "")
     assert len([f for f in os.listdir(folder) if f.endswith(".parquet")]) <= 3
+
+
+def test_json_log_reader_fails_on_a_malformed_line(spark, scratch):
+    # Made-up log lines; the third is cut off.
+    lines = [
+        '{"session": 1, "events": [{"aid": 10, "ts": 1000, "type": "clicks"}]}',
+        '{"session": 2, "events": []}',
+        '{"session": 3, "events": [{"aid": 1',
+    ]
+    with open(f"{scratch}/log.jsonl", "w") as f:
+        f.write("\n".join(lines[:2]) + "\n")
+    good = read_sessions_json(spark, f"{scratch}/log.jsonl").collect()
+    assert [(r["session"], len(r["events"])) for r in good] == [(1, 1), (2, 0)]
+    with open(f"{scratch}/bad.jsonl", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    with pytest.raises(Exception):
+        read_sessions_json(spark, f"{scratch}/bad.jsonl").collect()
+
+
+def test_merged_matrix_is_published_as_the_current_version(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    merged = stored.merge_matrix_update(spark, path)
+    current = current_version(spark, "stored_covis")
+    assert current is not None
+    assert spark.read.parquet(current).count() == merged.count()
