@@ -109,7 +109,8 @@ def covis_aggregates(items: DataFrame, matrix: DataFrame, hot: Column | None = N
     return j.groupBy("session", F.col("neighbor").alias("candidate")).agg(
         F.max(w).alias("co_max"),
         F.sum(w * F.col("cnt")).alias("co_sum"),
-        F.sum(w * w * F.col("cnt")).alias("co_sumsq"),
+        F.sum("cnt").alias("co_matched"),
+        F.collect_list(F.struct(w.cast("double").alias("w"), F.col("cnt").alias("c"))).alias("co_weights"),
         F.max(w * F.col("max_d")).alias("co_max_weighted"),
         F.sum(w * F.col("sum_d")).alias("co_sum_weighted"),
         F.max(F.when(F.col("last_d").isNotNull(), w)).alias("co_last"),
@@ -150,7 +151,15 @@ def features_from_items(
     nd = n.cast("double")
     co_sum = F.coalesce("co_sum", z)
     mean = co_sum / nd
-    var = F.coalesce("co_sumsq", z) / nd - mean * mean
+    # Population variance in two passes over the matched weights (at most one per distinct history
+    # item), the unmatched events counting as zeros: exact 0 for constant scores.
+    matched_m2 = F.aggregate(
+        F.coalesce("co_weights", F.array().cast("array<struct<w:double,c:bigint>>")),
+        z,
+        lambda acc, x: acc + x["c"].cast("double") * (x["w"] - mean) * (x["w"] - mean),
+    )
+    zeros = nd - F.coalesce("co_matched", F.lit(0)).cast("double")
+    var = (matched_m2 + zeros * mean * mean) / nd
     duration = (F.col("max_ts") - F.col("min_ts")).cast("bigint")
     last_ts = F.coalesce("item_last_ts", F.lit(0)).cast("bigint")
     return j.select(

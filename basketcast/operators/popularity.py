@@ -63,3 +63,10 @@ def popular_array(popularity: DataFrame, k: int) -> Column:
         ).alias("items")
     )
     return arr.scalar()
+
+
+def literal_list(top: DataFrame) -> Column:
+    """A ``(rank, aid)`` top list of bounded length as a literal array, best first; for plans
+    evaluated many times, such as every micro-batch of a stream."""
+    rows = sorted(top.select("rank", "aid").collect(), key=lambda r: r["rank"])
+    return F.array(*[F.lit(r["aid"]).cast("bigint") for r in rows]).cast("array<bigint>")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from basketcast.functions.columns import utc_day
 from basketcast.operators import covis as cv
 from basketcast.operators import popularity as pop
-from basketcast.plans.candidates import popular_items
 from basketcast.plans.stored import stored_matrix
 from basketcast.sources.logs import load_log
 from basketcast.sources.stored import decode_matrix
@@ -79,8 +78,10 @@ def live_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty items per live session from its latest clicks and the stored matrix, padded with
     training popularity; upserted per session as sessions change."""
     root = new_location(spark, "live_recommendations")
-    matrix = stored_matrix(spark, data_dir)
-    popular = popular_items(load_log(spark, data_dir, "train_sessions"))
+    # Every micro-batch scores against the same matrix and list: decode the matrix once into a
+    # table, and fix the 50 popular ids as a literal rather than recounting the log per batch.
+    matrix = write_and_reload(stored_matrix(spark, data_dir), "live_recommendations_matrix")
+    popular = pop.literal_list(pop.top_popular(pop.item_popularity(load_log(spark, data_dir, "train_sessions")), 50))
     live.run_to_end(
         lambda: live.maintain_sessions(
             _feed(spark, data_dir), root, outputs=("recommendations",), matrix=matrix, popular=popular
