@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     """``{job name: SQL}`` for every ``.sql`` file beside the job modules."""
     here = Path(__file__).parent
     return {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}
