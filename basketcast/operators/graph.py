@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketcast.sources.tables import checkpoint_root
+
 
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.select(F.col("aid").alias("src"), F.col("neighbor").alias("dst"))
@@ -22,6 +24,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Min-label propagation with pointer jumping (a node adopts its label's label), so chains
     collapse in a logarithmic number of rounds.
     """
+    checkpoint_root(edges.sparkSession)
     und = _undirected(edges).checkpoint()
     labels = und.select(F.col("src").alias("aid")).distinct().withColumn("component", F.col("aid"))
     labels = labels.checkpoint()
@@ -56,6 +59,7 @@ def weighted_pagerank(
     proportional to its weight and restarts uniformly with probability ``1 - damping``; nodes whose
     out-weights sum to 0 jump uniformly. Ranks sum to 1.
     """
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col("aid").alias("src"), F.col("neighbor").alias("dst"), F.col("weight").alias("w"))
     nodes = (
         e.select(F.col("src").alias("aid")).unionByName(e.select(F.col("dst").alias("aid"))).distinct()

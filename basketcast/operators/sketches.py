@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketcast.sources.tables import checkpoint_root
+
 # The per-partition summarizer runs in Python workers; ship this module's code with the task so
 # workers need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -73,6 +75,7 @@ def frequent_items(rows: DataFrame, keys: list[str], error: float) -> DataFrame:
         [T.StructField(key, T.LongType()) for key in keys]
         + [T.StructField("c", T.LongType()), T.StructField("rows", T.LongType())]
     )
+    checkpoint_root(rows.sparkSession)
     summaries = rows.select(*keys).mapInPandas(_summarize(keys, k), schema)
     merged = summaries.groupBy(*keys).agg(F.sum("c").alias("n"), F.sum("rows").alias("r")).checkpoint()
     total = merged.where(F.col(keys[0]).isNull()).agg(F.sum("r")).first()[0] or 0

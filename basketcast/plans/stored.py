@@ -20,6 +20,7 @@ from basketcast.sources.stored import (
     store_events,
 )
 from basketcast.sources.tables import (
+    checkpoint_root,
     publish_version,
     write_and_reload,
     write_submission_and_reload,
@@ -145,6 +146,7 @@ def validate_submission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_session_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events decoded from the legacy session store; undecodable rows quarantined with a reason."""
+    checkpoint_root(spark)
     parsed = parse_store(spark.read.parquet(f"{data_dir}/session_store.parquet")).checkpoint()
     write_table(
         parsed.where(F.col("reason").isNotNull()).select("session", "aids_json", "ts_json", "reason"),
