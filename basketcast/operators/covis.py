@@ -27,7 +27,6 @@ from basketcast.operators.sequences import (
     time_ordered,
     window_pairs,
 )
-from basketcast.sources.logs import events_or_empty
 
 DEFAULT_K = 50
 

@@ -9,7 +9,7 @@ from basketcast.functions.columns import utc_day
 from basketcast.operators.sequences import consecutive_pairs, indexed, of_type
 from basketcast.operators.sketches import approx_distinct, heavy_hitters
 from basketcast.sources.logs import flatten_events, load_log
-from basketcast.streaming.feed import read_feed_table, valid_events
+from basketcast.streaming.feed import read_feed_table
 
 QUANTILES = (0.5, 0.9, 0.99)
 

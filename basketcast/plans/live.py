@@ -8,12 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketcast.functions.columns import utc_day
+from basketcast.functions.columns import parse_item_id, utc_day
 from basketcast.operators import covis as cv
 from basketcast.operators import popularity as pop
 from basketcast.plans.stored import stored_matrix
 from basketcast.sources.logs import load_log
-from basketcast.sources.stored import decode_matrix
 from basketcast.sources.tables import (
     committed_batches,
     latest_per_key,
@@ -22,8 +21,7 @@ from basketcast.sources.tables import (
     write_and_reload,
 )
 from basketcast.streaming import live
-from basketcast.streaming.feed import LIVE_SCHEMA, read_feed, read_feed_table, valid_events
-from basketcast.functions.columns import is_event_type
+from basketcast.streaming.feed import read_feed, read_feed_table, valid_events
 
 
 def _feed_path(data_dir: str) -> str:
@@ -161,8 +159,6 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_cold_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live items the stored matrix does not know, with their rows and sessions."""
     stored = spark.read.parquet(f"{data_dir}/stored_covis.parquet")
-    from basketcast.functions.columns import parse_item_id
-
     known = stored.select(F.explode(F.array(parse_item_id("aid"), parse_item_id("neighbor"))).alias("aid")).where(
         F.col("aid").isNotNull()
     ).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.functions.columns import EVENT_TYPES, is_event_type, utc_day
+from basketcast.functions.columns import is_event_type, utc_day
 from basketcast.operators import popularity as pop
 from basketcast.operators.sequences import consecutive_pairs, indexed
 from basketcast.sources.logs import flatten_events, load_log, read_sessions, distinct_sessions
