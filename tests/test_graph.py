@@ -55,3 +55,25 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for node in nodes:
         assert abs(got[node] - rank[idx[node]]) < 1e-9
+
+
+def test_item_rank_job_matches_power_iteration(spark, data_root):
+    from basketcast.plans import stored
+
+    path = f"{data_root}/sf0.001"
+    edges = [(r["aid"], r["neighbor"], r["weight"]) for r in stored.decode_stored_matrix(spark, path).collect()]
+    nodes = sorted({a for a, _, _ in edges} | {b for _, b, _ in edges})
+    idx = {n: i for i, n in enumerate(nodes)}
+    n = len(nodes)
+    src = np.array([idx[a] for a, _, _ in edges])
+    dst = np.array([idx[b] for _, b, _ in edges])
+    w = np.array([x for _, _, x in edges], dtype=float)
+    out = np.bincount(src, weights=w, minlength=n)
+    p = np.where(out[src] > 0, w / np.where(out[src] > 0, out[src], 1.0), 0.0)
+    rank = np.full(n, 1.0 / n)
+    for _ in range(1000):
+        inflow = np.bincount(dst, weights=rank[src] * p, minlength=n)
+        rank = 0.15 / n + 0.85 * (inflow + rank[out == 0].sum() / n)
+    got = {r["aid"]: r["rank"] for r in stored.item_rank(spark, path).collect()}
+    assert set(got) == set(nodes)
+    assert max(abs(got[a] - rank[idx[a]]) for a in nodes) < 1e-9
