@@ -105,14 +105,26 @@ def covis_aggregates(items: DataFrame, matrix: DataFrame, hot: Column | None = N
         hot,
         "session",
     )
-    w = F.col("weight")
-    return j.groupBy("session", F.col("neighbor").alias("candidate")).agg(
+    # One row per matched history event: each per-item row is repeated by its event count after
+    # the join (no extra shuffle), so Spark's stable central-moment aggregate gives the variance of
+    # the matched scores. Per-event shares of the item's recency sum keep the weighted sum exact.
+    per_event = j.select(
+        "session",
+        "neighbor",
+        F.col("weight").cast("double").alias("w"),
+        (F.col("sum_d") / F.col("cnt")).alias("d_share"),
+        "max_d",
+        "last_d",
+        F.explode(F.array_repeat(F.lit(0), F.col("cnt").cast("int"))).alias("_r"),
+    )
+    w = F.col("w")
+    return per_event.groupBy("session", F.col("neighbor").alias("candidate")).agg(
         F.max(w).alias("co_max"),
-        F.sum(w * F.col("cnt")).alias("co_sum"),
-        F.sum("cnt").alias("co_matched"),
-        F.collect_list(F.struct(w.cast("double").alias("w"), F.col("cnt").alias("c"))).alias("co_weights"),
+        F.sum(w).alias("co_sum"),
+        F.count(F.lit(1)).alias("co_matched"),
+        F.var_pop(w).alias("co_var_matched"),
         F.max(w * F.col("max_d")).alias("co_max_weighted"),
-        F.sum(w * F.col("sum_d")).alias("co_sum_weighted"),
+        F.sum(w * F.col("d_share")).alias("co_sum_weighted"),
         F.max(F.when(F.col("last_d").isNotNull(), w)).alias("co_last"),
         F.max(w * F.col("last_d")).alias("co_last_weighted"),
     )
@@ -151,15 +163,13 @@ def features_from_items(
     nd = n.cast("double")
     co_sum = F.coalesce("co_sum", z)
     mean = co_sum / nd
-    # Population variance in two passes over the matched weights (at most one per distinct history
-    # item), the unmatched events counting as zeros: exact 0 for constant scores.
-    matched_m2 = F.aggregate(
-        F.coalesce("co_weights", F.array().cast("array<struct<w:double,c:bigint>>")),
-        z,
-        lambda acc, x: acc + x["c"].cast("double") * (x["w"] - mean) * (x["w"] - mean),
-    )
-    zeros = nd - F.coalesce("co_matched", F.lit(0)).cast("double")
-    var = (matched_m2 + zeros * mean * mean) / nd
+    # Population variance over all n events: the matched events' spread combined with the
+    # unmatched events, which score 0 (the parallel form of Chan et al.). Constant scores give 0.
+    matched = F.coalesce("co_matched", F.lit(0)).cast("double")
+    zeros = nd - matched
+    matched_mean = F.when(matched > 0, co_sum / matched).otherwise(z)
+    m2 = F.coalesce("co_var_matched", z) * matched + matched_mean * matched_mean * matched * zeros / nd
+    var = m2 / nd
     duration = (F.col("max_ts") - F.col("min_ts")).cast("bigint")
     last_ts = F.coalesce("item_last_ts", F.lit(0)).cast("bigint")
     return j.select(
