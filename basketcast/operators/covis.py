@@ -87,8 +87,8 @@ def adjacent_click_matrix(sessions: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
     Returns ``(aid, neighbor, weight bigint)``.
     """
-    clicks = of_type(indexed(), "clicks")
-    pairs = _explode_pairs(sessions, consecutive_pairs(clicks))
+    clicks = sessions.select(of_type(indexed(), "clicks").alias("c"))
+    pairs = _explode_pairs(clicks, consecutive_pairs(F.col("c")))
     edges = emit_edges(pairs, F.lit("clicks"), F.lit(1).cast("bigint"))
     return top_neighbors(accumulate(edges), k).select("aid", "neighbor", "weight")
 
@@ -99,10 +99,10 @@ def typed_adjacent_matrix(sessions: DataFrame, k: int = DEFAULT_K, legacy: bool
     ``legacy=True`` reproduces the first-generation build: only pairs whose first event has a
     0-based index below ``n_clicks - 1`` count, and click→carts pairs go to kind ``order``.
     """
-    ev = indexed()
-    n_clicks = F.size(of_type(ev, "clicks"))
-    with_pairs = sessions.where(n_clicks >= 2).select(
-        consecutive_pairs(ev).alias("pairs"), n_clicks.alias("n_clicks")
+    ev = sessions.select(indexed().alias("ev"))
+    counted = ev.select("ev", F.size(of_type(F.col("ev"), "clicks")).alias("n_clicks"))
+    with_pairs = counted.where(F.col("n_clicks") >= 2).select(
+        consecutive_pairs(F.col("ev")).alias("pairs"), "n_clicks"
     )
     pairs = with_pairs.select(F.explode("pairs").alias("p"), "n_clicks").select(
         F.col("p.a").alias("a"), F.col("p.b").alias("b"), "n_clicks"
@@ -122,10 +122,11 @@ def time_weighted_matrices(
     ``clicks`` comes from consecutive clicks of the click-only sequence; ``cart`` and ``order``
     from consecutive events of the full sequence.
     """
-    ordered = time_ordered()
-    clicks = of_type(ordered, "clicks")
-    base = sessions.where(F.size(clicks) >= 2).select(
-        consecutive_pairs(clicks).alias("cp"), consecutive_pairs(ordered).alias("fp")
+    ordered = sessions.select(time_ordered().alias("o")).select(
+        "o", of_type(F.col("o"), "clicks").alias("c")
+    )
+    base = ordered.where(F.size("c") >= 2).select(
+        consecutive_pairs(F.col("c")).alias("cp"), consecutive_pairs(F.col("o")).alias("fp")
     )
     click_pairs = base.select(F.explode("cp").alias("p")).select(
         F.col("p.a").alias("a"), F.col("p.b").alias("b")
@@ -149,7 +150,8 @@ def windowed_matrices(
 
     Pair weight ``exp(-alpha * max(1, dt))``; edges whose weight underflows to 0 stay.
     """
-    pairs = _explode_pairs(sessions, window_pairs(time_ordered(), window))
+    ordered = sessions.select(time_ordered().alias("o"))
+    pairs = _explode_pairs(ordered, window_pairs(F.col("o"), window))
     kind = route_pair(F.col("a.type"), F.col("b.type"))
     weight = exp_decay(time_gap(F.col("a.ts"), F.col("b.ts")), alpha)
     return top_neighbors(accumulate(emit_edges(pairs, kind, weight)), k)

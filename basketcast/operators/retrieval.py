@@ -20,8 +20,9 @@ from basketcast.operators.skew import salted_join
 def recent_clicks(sessions: DataFrame, n: int) -> DataFrame:
     """``(session, aid, jsum, cnt)``: the last ``n`` clicks in stored order, position ``j`` = 1 for
     the oldest kept; ``jsum`` sums ``j`` over repeats of an item and ``cnt`` counts them."""
-    clicks = last_n(of_type(indexed(), "clicks"), n)
-    exploded = sessions.select("session", F.posexplode(clicks).alias("p", "e")).select(
+    clicks = sessions.select("session", of_type(indexed(), "clicks").alias("c"))
+    kept = clicks.select("session", last_n(F.col("c"), n).alias("c"))
+    exploded = kept.select("session", F.posexplode("c").alias("p", "e")).select(
         "session", F.col("e.aid").alias("aid"), (F.col("p") + 1).alias("j")
     )
     return exploded.groupBy("session", "aid").agg(

@@ -49,7 +49,8 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_click_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive click pairs holding at least 0.1% of all such pairs, with counts within 0.01%."""
     sessions = load_log(spark, data_dir, "train_sessions")
-    pairs = sessions.select(F.explode(consecutive_pairs(of_type(indexed(), "clicks"))).alias("p")).select(
+    clicks = sessions.select(of_type(indexed(), "clicks").alias("c"))
+    pairs = clicks.select(F.explode(consecutive_pairs(F.col("c"))).alias("p")).select(
         F.col("p.a.aid").alias("aid"), F.col("p.b.aid").alias("neighbor")
     ).where(F.col("aid") != F.col("neighbor"))
     return heavy_hitters(pairs, ["aid", "neighbor"], support=0.001, floor=0.0005, error=0.0001)

@@ -106,9 +106,8 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
 
 def out_of_order_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions where a stored event has a smaller ts than the one before it."""
-    s = _both_logs(spark, data_dir)
-    pairs = consecutive_pairs(indexed())
-    inv = F.size(F.filter(pairs, lambda p: p["b"]["ts"] < p["a"]["ts"]))
+    s = _both_logs(spark, data_dir).select("split", "session", "events", indexed().alias("ev"))
+    inv = F.size(F.filter(consecutive_pairs(F.col("ev")), lambda p: p["b"]["ts"] < p["a"]["ts"]))
     out = s.select(
         "split",
         "session",
