@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -159,33 +160,63 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("errorifexists").parquet(out)
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """``(batch id, folder)`` of every committed batch of the table at ``root``, one per id."""
+def _committed_folders(spark: SparkSession, root: str, kind: str) -> list[tuple[int, str]]:
+    """``(id, folder)`` of the committed ``<kind>=<id>-<tag>`` folders below ``root``, one per id."""
     fs, base = _fs(spark, root)
     if not fs.exists(base):
         return []
     chosen: dict[int, str] = {}
     for st in fs.listStatus(base):
         name = st.getPath().getName()
-        if not name.startswith("batch=") or not fs.exists(st.getPath().suffix("/_SUCCESS")):
+        if not name.startswith(f"{kind}=") or not fs.exists(st.getPath().suffix("/_SUCCESS")):
             continue
-        bid = int(name.split("-")[0][len("batch="):])
+        fid = int(name.split("-")[0][len(kind) + 1:])
         path = st.getPath().toString()
-        if bid not in chosen or path < chosen[bid]:
-            chosen[bid] = path
+        if fid not in chosen or path < chosen[fid]:
+            chosen[fid] = path
     return sorted(chosen.items())
 
 
+def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(batch id, folder)`` of every committed batch of the table at ``root``, one per id."""
+    return _committed_folders(spark, root, "batch")
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batch rows of the table at ``root`` with their ``batch_id``, in one scan."""
-    paths = [path for _, path in committed_batches(spark, root)]
+    """The committed rows of the table at ``root`` with their ``batch_id``, in one scan: the newest
+    snapshot written by :func:`compact_batches` (its rows carry the snapshot's batch id) and the
+    batches after it."""
+    snapshots = _committed_folders(spark, root, "snapshot")
+    since = snapshots[-1][0] if snapshots else -1
+    paths = [path for bid, path in committed_batches(spark, root) if bid > since]
+    if snapshots:
+        paths.insert(0, snapshots[-1][1])
     if not paths:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("bigint"))
     rows = spark.read.schema(schema).parquet(*paths)
-    bid = F.regexp_extract(F.col("_metadata.file_path"), "/batch=([0-9]+)-", 1).cast("bigint")
+    bid = F.regexp_extract(F.col("_metadata.file_path"), "/(?:batch|snapshot)=([0-9]+)-", 1).cast("bigint")
     return rows.withColumn("batch_id", bid)
 
 
+def compact_batches(
+    spark: SparkSession, root: str, schema: T.StructType, state: Callable[[DataFrame], DataFrame]
+) -> str | None:
+    """Write the table's current state as a snapshot, so later reads skip the batches it covers.
+
+    ``state`` turns the committed rows (with ``batch_id``) into the current rows: the latest row
+    per key for an upserted table, sums per key for an additive one. The snapshot takes the id of
+    the newest batch it covers; earlier folders stay where they are and are no longer read.
+    """
+    batches = committed_batches(spark, root)
+    if not batches:
+        return None
+    newest = batches[-1][0]
+    current = state(read_batches(spark, root, schema).where(F.col("batch_id") <= newest))
+    out = f"{root.rstrip('/')}/snapshot={int(newest):012d}-{uuid.uuid4().hex[:12]}"
+    current.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(out)
+    return out
+
+
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row of the highest ``batch_id``: the current state of an upserted table."""
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
