@@ -54,6 +54,6 @@ def parse_item_id(text: Column | str) -> Column:
 
 
 def utc_day(ts_seconds: Column | str) -> Column:
-    """UTC calendar date of an integer epoch-seconds column."""
+    """UTC calendar date of an integer epoch-seconds column, whatever the session time zone."""
     c = F.col(ts_seconds) if isinstance(ts_seconds, str) else ts_seconds
-    return F.to_date(F.timestamp_seconds(c))
+    return F.date_from_unix_date(F.floor(c / F.lit(86400)).cast("int"))
