@@ -226,19 +226,31 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+REUSE_CONF = "spark.basketcast.reuse"
+
+
 class Reuse:
     """Keeps DataFrames that several branches of one job read, for the length of a ``with`` block.
 
-    ``keep(df)`` persists ``df`` (memory, spilling to disk) so the branches share one computation
-    instead of each recomputing it, e.g. one de-duplication of a log feeding a matrix, a popular
-    list and the recent clicks. Leaving the block releases them, so the job's action (a table
-    write) must happen inside it. A lost executor's blocks are recomputed from the lineage.
+    ``keep(df)`` makes the branches share one computation of ``df`` instead of each recomputing
+    it, e.g. one de-duplication of a log feeding a matrix, a popular list and the recent clicks.
+    By default ``df`` is persisted (memory, spilling to local disk) and released when the block
+    ends, so the job's action (a table write) must happen inside it; a lost executor's blocks are
+    recomputed from the lineage. With the session setting ``spark.basketcast.reuse=write`` it is
+    written as a table in the workspace and read back instead, which suits intermediates too large
+    for executors' disks and cuts their lineage.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, mode: str | None = None) -> None:
+        self._mode = mode
         self._held: list[DataFrame] = []
 
     def __call__(self, df: DataFrame) -> DataFrame:
+        mode = self._mode or df.sparkSession.conf.get(REUSE_CONF, "persist")
+        if mode == "write":
+            return write_and_reload(df, "shared")
+        if mode != "persist":
+            raise ValueError(f"{REUSE_CONF} must be persist or write, not {mode}")
         kept = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._held.append(kept)
         return kept

@@ -129,3 +129,15 @@ def test_merged_matrix_is_published_as_the_current_version(spark, data_root):
     current = current_version(spark, "stored_covis")
     assert current is not None
     assert spark.read.parquet(current).count() == merged.count()
+
+
+def test_reuse_by_writing_gives_the_same_features(spark, data_root):
+    from basketcast.plans import features as feature_jobs
+    from basketcast.sources.tables import Reuse
+
+    path = f"{data_root}/sf0.001"
+    with Reuse("persist") as keep:
+        kept = sorted(map(tuple, feature_jobs.test_feature_frame(spark, path, keep).collect()))
+    with Reuse("write") as keep:
+        written = sorted(map(tuple, feature_jobs.test_feature_frame(spark, path, keep).collect()))
+    assert kept == written and len(kept) > 0
