@@ -9,7 +9,7 @@ from basketcast.functions.columns import is_event_type, utc_day
 from basketcast.operators import popularity as pop
 from basketcast.operators.sequences import consecutive_pairs, indexed
 from basketcast.sources.logs import flatten_events, load_log, read_sessions, distinct_sessions
-from basketcast.sources.tables import write_and_reload, write_table
+from basketcast.sources.tables import Reuse, write_and_reload, write_table
 
 
 def _both_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +41,13 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     for split in ("train", "test"):
         raw = read_sessions(spark, f"{data_dir}/{split}_sessions.parquet")
         parts.append(distinct_sessions(raw).withColumn("split", F.lit(split)))
-    sessions = parts[0].unionByName(parts[1])
-    write_table(
-        sessions.select("split", "session", F.coalesce(F.size("events"), F.lit(0)).alias("n_events")),
-        "ingest_sessions_ids",
-    )
-    events = _flat_events(sessions)
-    out = write_and_reload(events, "ingest_sessions_events", ["split"])
+    with Reuse() as keep:
+        sessions = keep(parts[0].unionByName(parts[1]))
+        write_table(
+            sessions.select("split", "session", F.coalesce(F.size("events"), F.lit(0)).alias("n_events")),
+            "ingest_sessions_ids",
+        )
+        out = write_and_reload(_flat_events(sessions), "ingest_sessions_events", ["split"])
     write_table(out.where(~is_event_type("type")), "ingest_sessions_quarantine")
     return out
 
