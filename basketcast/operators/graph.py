@@ -66,13 +66,16 @@ def weighted_pagerank(
     ).checkpoint()
     n = nodes.count()
     out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
+    # The transition table is hash-partitioned by source once and the ranks by node, with the same
+    # partition count, so each round joins them in place and shuffles only the contributions.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     trans = (
         e.join(out_w, "src").where(F.col("out_w") > 0).select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    ).checkpoint()
+    ).repartition(parts, "src").checkpoint()
     has_out = out_w.where(F.col("out_w") > 0).select(F.col("src").alias("aid"), F.lit(True).alias("has_out"))
     nodes = nodes.join(has_out, "aid", "left").select(
         "aid", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).checkpoint()
+    ).repartition(parts, "aid").checkpoint()
     rank = nodes.select("aid", "has_out", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
 
