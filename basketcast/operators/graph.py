@@ -25,9 +25,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     collapse in a logarithmic number of rounds.
     """
     checkpoint_root(edges.sparkSession)
-    und = _undirected(edges).checkpoint()
+    # Edges are hash-partitioned by source once and labels by node each round, with the same
+    # partition count, so the per-round join moves only the labels.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    und = _undirected(edges).repartition(parts, "src").checkpoint()
     labels = und.select(F.col("src").alias("aid")).distinct().withColumn("component", F.col("aid"))
-    labels = labels.checkpoint()
+    labels = labels.repartition(parts, "aid").checkpoint()
     for _ in range(max_rounds):
         from_neighbors = und.join(labels.withColumnRenamed("aid", "src"), "src").select(
             F.col("dst").alias("aid"), "component"
@@ -38,7 +41,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             F.col("a.component") == F.col("b.c"),
             "left",
         ).select(F.col("a.aid").alias("aid"), F.least(F.col("a.component"), F.coalesce("cc", "a.component")).alias("component"))
-        new = jump.checkpoint()
+        new = jump.repartition(parts, "aid").checkpoint()
         changed = new.join(labels.withColumnRenamed("component", "old"), "aid").where(
             F.col("component") != F.col("old")
         ).limit(1).count()
