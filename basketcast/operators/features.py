@@ -93,7 +93,8 @@ def history_items(histories: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFra
 
 
 def covis_aggregates(items: DataFrame, matrix: DataFrame, hot: Column | None = None) -> DataFrame:
-    """Per ``(session, candidate)`` sums, maxima and last-event values of ``s_i`` and ``s_i * d_i``.
+    """Per ``(session, candidate)`` sums, maxima and last-event values of ``s_i`` and ``s_i * d_i``,
+    and the candidate's latest ts in the history (``item_last_ts``) where it occurs there.
 
     ``hot`` (a bounded array of popular items) spreads the join rows of those items over several
     tasks.
@@ -110,23 +111,36 @@ def covis_aggregates(items: DataFrame, matrix: DataFrame, hot: Column | None = N
     # the matched scores. Per-event shares of the item's recency sum keep the weighted sum exact.
     per_event = j.select(
         "session",
-        "neighbor",
+        F.col("neighbor").alias("candidate"),
         F.col("weight").cast("double").alias("w"),
         (F.col("sum_d") / F.col("cnt")).alias("d_share"),
         "max_d",
         "last_d",
+        F.lit(None).cast("bigint").alias("item_last_ts"),
         F.explode(F.array_repeat(F.lit(0), F.col("cnt").cast("int"))).alias("_r"),
-    )
+    ).drop("_r")
+    # The candidate's own occurrences in the history ride along in the same aggregation, as rows
+    # without a score, instead of a separate join.
+    seen = items.select(
+        "session",
+        F.col("aid").alias("candidate"),
+        F.lit(None).cast("double").alias("w"),
+        F.lit(None).cast("double").alias("d_share"),
+        F.lit(None).cast("double").alias("max_d"),
+        F.lit(None).cast("double").alias("last_d"),
+        "item_last_ts",
+    ).where(F.col("candidate").isNotNull())
     w = F.col("w")
-    return per_event.groupBy("session", F.col("neighbor").alias("candidate")).agg(
+    return per_event.unionByName(seen).groupBy("session", "candidate").agg(
         F.max(w).alias("co_max"),
         F.sum(w).alias("co_sum"),
-        F.count(F.lit(1)).alias("co_matched"),
+        F.count(w).alias("co_matched"),
         F.var_pop(w).alias("co_var_matched"),
         F.max(w * F.col("max_d")).alias("co_max_weighted"),
         F.sum(w * F.col("d_share")).alias("co_sum_weighted"),
         F.max(F.when(F.col("last_d").isNotNull(), w)).alias("co_last"),
         F.max(w * F.col("last_d")).alias("co_last_weighted"),
+        F.max("item_last_ts").alias("item_last_ts"),
     )
 
 
@@ -143,21 +157,16 @@ def features_from_items(
     :func:`history_items` rows.
 
     ``candidates`` is ``(session, candidate, score)``; candidates whose session has no history are
-    dropped. Writing ``items`` as a table first lets its three uses here read it instead of
-    recomputing it.
+    dropped. Keeping ``items`` (see ``sources.tables.Reuse``) lets its uses here share one
+    computation.
     """
     stats = items.groupBy("session").agg(
         F.max("n").alias("n"), F.max("max_ts").alias("max_ts"),
         F.max("min_ts").alias("min_ts"), F.max("last_aid").alias("last_aid"),
     )
     agg = covis_aggregates(items, matrix, hot)
-    seen = items.select("session", F.col("aid").alias("candidate"), "item_last_ts")
     c = candidates.select("session", "candidate", F.col("score").cast("double").alias("base_score"))
-    j = (
-        c.join(stats, "session")
-        .join(agg, ["session", "candidate"], "left")
-        .join(seen, ["session", "candidate"], "left")
-    )
+    j = c.join(stats, "session").join(agg, ["session", "candidate"], "left")
     z = F.lit(0.0)
     n = F.col("n")
     nd = n.cast("double")
