@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import packing, tokens
+from basketcast.llm import lines, packing, tokens
 
 SEQUENCE_TOKENS = 2048
 
@@ -24,6 +24,12 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def drop_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its lines, how many went because an earlier document holds them, what is left."""
+    kept = lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2,048 tokens."""
     docs = _table(spark, data_dir, "documents")
