@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import lines, packing, tokens
+from basketcast.llm import language, lines, packing, tokens, topk
 
 SEQUENCE_TOKENS = 2048
 
@@ -47,3 +47,21 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = topk.whole_numbers(_table(spark, data_dir, "embeddings"))
+    return topk.nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def _held_out(parts: int, part: int) -> F.Column:
+    """True for the documents that a model must not learn from: a fixed share, by a checksum of the id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents that state theirs."""
+    docs = _table(spark, data_dir, "documents")
+    found = language.identify(docs, language.dictionaries(docs.where(~_held_out(4, 2))))
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "accepted")

@@ -1,7 +1,7 @@
 """Token ids of whole texts, looked up word by word.
 
 Both tokenizer families used here never build a token across certain white space, so a text's ids
-are its words' ids in order. Each task keeps a table of the distinct words it has met, segments a
+are its words' ids in order. Each Python worker keeps a table of the distinct words it has met, segments a
 new word once, and joins the ids back by position. The table is emptied when it reaches
 ``TABLE_WORDS`` entries, so memory stays bounded whatever the vocabulary; words over
 ``LONG_WORD`` characters are segmented each time instead of kept.
@@ -9,6 +9,7 @@ new word once, and joins the ids back by position. The table is emptied when it
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLE_WORDS = 800_000
+TABLE_WORDS = 1_200_000
 LONG_WORD = 64
 
 # Latin letters, then ASCII punctuation without the apostrophe that contractions hold.
@@ -117,8 +118,12 @@ class MarkedWords(WordTable):
         return b"".join(map(self.__getitem__, words))
 
 
+@functools.cache
 def word_table(path: str) -> WordTable:
-    """The word table for a tokenizer file: ``.model`` is SentencePiece, ``.json`` is ``tokenizers``."""
+    """The word table for a tokenizer file: ``.model`` is SentencePiece, ``.json`` is ``tokenizers``.
+
+    The tasks that one Python worker runs share it.
+    """
     return MarkedWords(path) if path.endswith(".model") else BpeWords(path)
 
 
