@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import language, lines, packing, tokens, topk
+from basketcast.llm import language, lines, neardup, packing, passages, tokens, topk, toxicity
+from basketcast.llm.rollup import TokenLedger
+from basketcast.sources.tables import new_location
 
 SEQUENCE_TOKENS = 2048
 
@@ -65,3 +67,30 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = language.identify(docs, language.dictionaries(docs.where(~_held_out(4, 2))))
     return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates by 4-word shingles, and whether it stays for its group."""
+    found = neardup.near_duplicates(_table(spark, data_dir, "documents"), words=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from two thirds of the labelled documents."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.train(docs.where(~_held_out(3, 1)), _table(spark, data_dir, "labels"))
+    scored = toxicity.score(docs.select("doc_id", "text"), model, "score")
+    toxic = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", toxic.alias("predicted"))
+
+
+def find_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds too."""
+    return passages.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token totals by source and language, from a new ledger that takes in all documents."""
+    ledger = TokenLedger(spark, new_location(spark, "token_ledger"))
+    ledger.apply(0, _table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), "word_bpe_49k")
+    return ledger.totals()

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketcast.llm.runs import whole_runs
 from basketcast.llm.shingles import WordHashes, shingle_set
 from basketcast.operators.graph import connected_components
 from basketcast.sources.tables import write_and_reload
@@ -101,19 +102,6 @@ def _forest(left: np.ndarray, right: np.ndarray, matches: np.ndarray, rows: int)
     return np.array(kept, dtype=np.int64)
 
 
-def _whole_runs(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """Sorted rows in parts that end where a key ends, with the places where runs begin."""
-    held = None
-    for batch in batches:
-        rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        changes = np.flatnonzero((rows[keys] != rows[keys].shift()).any(axis=1))
-        if len(changes) > 1:
-            yield rows.iloc[: changes[-1]], changes[:-1]
-        held = rows.iloc[changes[-1] :].reset_index(drop=True) if len(changes) else rows
-    if held is not None and len(held):
-        yield held, np.array([0])
-
-
 def _candidates(buckets: DataFrame, bounds: list[int], settle: bool) -> DataFrame:
     """Distinct pairs ``(a, b)`` that survive in some bucket: a forest of them, or, with ``settle``,
     all that lie in different groups.
@@ -127,7 +115,7 @@ def _candidates(buckets: DataFrame, bounds: list[int], settle: bool) -> DataFram
     keys = ["bucket", "low", "high"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, starts in _whole_runs(batches, keys):
+        for rows, starts in whole_runs(batches, keys):
             signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
             group, ids = rows["group"].to_numpy(), rows["doc_id"].to_numpy()
             found = []

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 TABLE_WORDS = 1_200_000
 LONG_WORD = 64
@@ -145,6 +146,19 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
 
 
+def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with ``tokens``, the number of ids of each text, in place of ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table(tokenizer)
+        for batch in batches:
+            counts = [len(table.encode(text)) // 4 for text in batch.column("text").to_pylist()]
+            yield batch.drop_columns(["text"]).append_column("tokens", pa.array(counts, pa.int64()))
+
+    docs = docs.drop("tokens")
+    return docs.mapInArrow(run, T.StructType([*docs.drop("text").schema.fields, T.StructField("tokens", T.LongType())]))
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``(doc_id, ids, text)``: the SentencePiece library's text for each row's ids."""
 
