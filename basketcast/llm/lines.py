@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,7 +98,7 @@ def _keys(text: F.Column, min_chars: int) -> F.Column:
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> tuple[DataFrame, DataFrame, int]:
     """The line probes ``(doc_id, high, low)``, the repeated ones with ``copies`` and ``keeper``
-    (a written table), and the number of probes."""
+    (a written table), and the number of lines."""
     line = F.btrim(F.translate("line", UPPER, LOWER), F.lit(WHITE_SPACE))
     probes = (
         docs.where("doc_id is not null and text is not null")
@@ -107,15 +107,14 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> tuple[DataFra
         .where(F.length("line") >= min_chars)
         .select("doc_id", F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
     )
-    seen = Observation()
     repeated = (
-        probes.observe(seen, F.count(F.lit(1)).alias("probes"))
-        .groupBy("high", "low")
+        probes.groupBy("high", "low")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
         .where(F.col("keeper") < F.col("last"))
         .drop("last")
     )
-    return probes, write_and_reload(repeated, "repeated_lines"), seen.get["probes"]
+    total = docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 0
+    return probes, write_and_reload(repeated, "repeated_lines"), total
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -45,6 +45,38 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return packed
 
 
+def _drain(source: int, fill: np.ndarray, owner: np.ndarray, length: np.ndarray, size: int) -> bool:
+    """Move what fits from one sequence to those at least as full; True if anything moved."""
+    moved = False
+    while fill[source]:
+        mine = np.flatnonzero(owner == source)
+        room = np.where((fill >= fill[source]) & (fill < size), size - fill, -1)
+        room[source] = -1
+        best, swap = 0, None
+        # What leaves this sequence: one piece, or two together.
+        leaving = [(int(length[i]), (i,)) for i in mine]
+        leaving += [(int(length[i] + length[j]), (i, j)) for n, i in enumerate(mine) for j in mine[n + 1 :]]
+        for out, parts in leaving:
+            target = int(np.argmin(np.where(room >= out, room, size + 1)))
+            if room[target] >= out and out > best:
+                best, swap = out, (parts, None, target)
+            gain = out - length  # the other sequence grows by this much if it gives that piece back
+            gain = np.where((gain > 0) & (gain <= room[owner]), gain, 0)
+            back = int(np.argmax(gain))
+            if gain[back] > best:
+                best, swap = int(gain[back]), (parts, back, int(owner[back]))
+        if swap is None:
+            break
+        parts, back, target = swap
+        owner[list(parts)] = target
+        if back is not None:
+            owner[back] = source
+        fill[target] += best
+        fill[source] -= best
+        moved = True
+    return moved
+
+
 def improve(packed: list[list[int]], lengths: np.ndarray, size: int) -> list[list[int]]:
     """Drain the emptiest sequences into fuller ones by moves and exchanges; drop those left empty."""
     full = [bin_ for bin_ in packed if int(lengths[bin_].sum()) == size]
@@ -55,32 +87,8 @@ def improve(packed: list[list[int]], lengths: np.ndarray, size: int) -> list[lis
     owner = np.concatenate([np.full(len(bin_), b) for b, bin_ in enumerate(bins)])
     item = np.concatenate([np.asarray(bin_) for bin_ in bins])
     length = lengths[item]
-    for source in np.argsort(fill, kind="stable").tolist():
-        while fill[source]:
-            mine = np.flatnonzero(owner == source)
-            room = np.where((fill >= fill[source]) & (fill < size), size - fill, -1)
-            room[source] = -1
-            best, swap = 0, None
-            # What leaves this sequence: one piece, or two together.
-            leaving = [(int(length[i]), (i,)) for i in mine]
-            leaving += [(int(length[i] + length[j]), (i, j)) for n, i in enumerate(mine[:8]) for j in mine[n + 1 : 8]]
-            for out, parts in leaving:
-                target = int(np.argmin(np.where(room >= out, room, size + 1)))
-                if room[target] >= out and out > best:
-                    best, swap = out, (parts, None, target)
-                gain = out - length  # the other sequence grows by this much if it gives that piece back
-                gain = np.where((gain > 0) & (gain <= room[owner]), gain, 0)
-                back = int(np.argmax(gain))
-                if gain[back] > best:
-                    best, swap = int(gain[back]), (parts, back, int(owner[back]))
-            if swap is None:
-                break
-            parts, back, target = swap
-            owner[list(parts)] = target
-            if back is not None:
-                owner[back] = source
-            fill[target] += best
-            fill[source] -= best
+    while any([_drain(source, fill, owner, length, size) for source in np.argsort(fill, kind="stable").tolist()]):
+        pass  # the sum of squared fills rises with every change, so this ends
     order = np.argsort(owner, kind="stable")
     edges = np.flatnonzero(np.diff(owner[order])) + 1
     return full + [part.tolist() for part in np.split(item[order], edges)]
