@@ -55,7 +55,8 @@ def _drain(source: int, fill: np.ndarray, owner: np.ndarray, length: np.ndarray,
         best, swap = 0, None
         # What leaves this sequence: one piece, or two together.
         leaving = [(int(length[i]), (i,)) for i in mine]
-        leaving += [(int(length[i] + length[j]), (i, j)) for n, i in enumerate(mine) for j in mine[n + 1 :]]
+        longest = mine[np.argsort(-length[mine], kind="stable")][:12]
+        leaving += [(int(length[i] + length[j]), (i, j)) for n, i in enumerate(longest) for j in longest[n + 1 :]]
         for out, parts in leaving:
             target = int(np.argmin(np.where(room >= out, room, size + 1)))
             if room[target] >= out and out > best:
