@@ -92,13 +92,13 @@ def _later_copies(rows: pd.DataFrame, index: LineIndex) -> tuple[np.ndarray, np.
 def _keys(text: F.Column, min_chars: int) -> F.Column:
     """A hash per line of ``text``; 0 for lines too short to count."""
     line = lambda x: F.btrim(F.translate(x, UPPER, LOWER), F.lit(WHITE_SPACE))
-    key = lambda x: F.when(F.length(line(x)) >= min_chars, F.xxhash64(line(x))).otherwise(F.lit(0).cast("long"))
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), key)
+    key = lambda x: F.when(F.length(x) >= min_chars, F.xxhash64(x)).otherwise(F.lit(0).cast("long"))
+    return F.transform(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), line), key)
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> tuple[DataFrame, DataFrame, int]:
-    """The line probes ``(doc_id, high, low)``, the repeated ones with ``copies`` and ``keeper``
-    (a written table), and the number of lines."""
+def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> tuple[DataFrame, DataFrame]:
+    """The line probes ``(doc_id, high, low)`` and the repeated ones with ``copies`` and ``keeper``,
+    both as written tables."""
     line = F.btrim(F.translate("line", UPPER, LOWER), F.lit(WHITE_SPACE))
     probes = (
         docs.where("doc_id is not null and text is not null")
@@ -107,14 +107,14 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> tuple[DataFra
         .where(F.length("line") >= min_chars)
         .select("doc_id", F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
     )
+    probes = write_and_reload(probes, "line_probes")
     repeated = (
         probes.groupBy("high", "low")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
         .where(F.col("keeper") < F.col("last"))
         .drop("last")
     )
-    total = docs.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 0
-    return probes, write_and_reload(repeated, "repeated_lines"), total
+    return probes, write_and_reload(repeated, "repeated_lines")
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -127,7 +127,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     document.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    probes, repeated, total = repeated_lines(docs, min_chars)
+    probes, repeated = repeated_lines(docs, min_chars)
+    total = probes.count()
     shards = max(1, -(-total // SHARD_PROBES))
     common_from = max(MIN_COMMON, total // MAX_COMMON)
     common = _index(repeated.where(F.col("copies") >= common_from).toPandas())
