@@ -5,8 +5,9 @@
    signatures are compared batch by batch, and a pair is pruned once the posterior probability that
    its similarity reaches the threshold falls below ``MISS``.
 3. From each bucket, first only a spanning forest of the surviving pairs is confirmed on the full
-   shingle sets: copies of one text need no more to end up in one group. Survivors that still lie in
-   different groups are then confirmed one by one.
+   shingle sets: copies of one text need no more to end up in one group. Buckets that still hold
+   different groups are read again, with the shingle sets, and every survivor between groups is
+   confirmed on the spot, so that only links leave the task.
 """
 
 from __future__ import annotations
@@ -102,9 +103,26 @@ def _forest(left: np.ndarray, right: np.ndarray, matches: np.ndarray, rows: int)
     return np.array(kept, dtype=np.int64)
 
 
-def _candidates(buckets: DataFrame, bounds: list[int], settle: bool) -> DataFrame:
-    """Distinct pairs ``(a, b)`` that survive in some bucket: a forest of them, or, with ``settle``,
-    all that lie in different groups.
+def _shared(left: np.ndarray, right: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles the sets of each pair have in common; all rows between a pair are of its run."""
+    ends = np.cumsum([0, *map(len, sets)])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    common = np.zeros(len(left), dtype=np.int64)
+    marked = np.zeros(len(codes) + 1, dtype=bool)
+    order = np.argsort(left, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
+        own = codes[ends[left[part[0]]] : ends[left[part[0]] + 1]]
+        marked[own] = True
+        first, last = ends[right[part].min()], ends[right[part].max() + 1]
+        sums = np.concatenate([[0], np.cumsum(marked[codes[first:last]])])
+        common[part] = sums[ends[right[part] + 1] - first] - sums[ends[right[part]] - first]
+        marked[own] = False
+    return common
+
+
+def _survivors(buckets: DataFrame, bounds: list[int], similarity: float | None = None) -> DataFrame:
+    """Distinct pairs ``(a, b)`` of different groups that survive in some bucket, as a spanning forest.
+    With ``similarity``, only pairs count whose ``shingles`` are that much alike.
 
     A bucket beyond ``BUCKET_ROWS`` rows is cut into blocks, and each pair of blocks is a task's part.
     """
@@ -124,13 +142,16 @@ def _candidates(buckets: DataFrame, bounds: list[int], settle: bool) -> DataFram
                 found.append(surviving(signatures, left[apart], right[apart], bounds))
             if found:
                 left, right, matches = map(np.concatenate, zip(*found, strict=True))
-                if not settle:
-                    kept = _forest(left, right, matches, len(rows))
-                    left, right = left[kept], right[kept]
-                a, b = ids[left], ids[right]
+                if similarity and len(left):
+                    sets = rows["shingles"].tolist()
+                    sizes, matches = np.array([len(x) for x in sets]), _shared(left, right, sets)
+                    alike = matches * 100 >= (sizes[left] + sizes[right] - matches) * round(similarity * 100)
+                    left, right, matches = left[alike], right[alike], matches[alike]
+                kept = _forest(left, right, matches, len(rows))
+                a, b = ids[left[kept]], ids[right[kept]]
                 yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
-    spread = dealt.select(*keys, "doc_id", "group", "signature").repartition(*keys)
+    spread = dealt.drop("members", "own", "other").repartition(*keys)
     return spread.sortWithinPartitions(*keys, "doc_id").mapInPandas(run, "a long, b long").distinct()
 
 
@@ -192,16 +213,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
     bounds = least_matches(similarity)
     alone = shared.join(signatures, "doc_id").withColumn("group", F.col("doc_id"))
-    tried = write_and_reload(_candidates(alone, bounds, settle=False), "candidates")
-    links = write_and_reload(_confirmed(tried, sets, similarity), "links")
+    links = write_and_reload(_confirmed(_survivors(alone, bounds), sets, similarity), "links")
     groups = connected_components(links).withColumnRenamed("aid", "doc_id")
 
     grouped = shared.where("members > 2").join(groups, "doc_id", "left")
     grouped = grouped.withColumn("group", F.coalesce("component", "doc_id")).drop("component")
     open_ = grouped.groupBy("bucket").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y")
     open_ = grouped.join(open_.select("bucket"), "bucket", "left_semi").join(signatures, "doc_id")
-    rest = _candidates(open_, bounds, settle=True).join(tried, ["a", "b"], "left_anti")
-    more = write_and_reload(_confirmed(rest, sets, similarity), "links")
+    rest = _survivors(open_.join(sets, "doc_id"), bounds, similarity)
+    more = write_and_reload(rest.select(F.col("a").alias("aid"), F.col("b").alias("neighbor")), "links")
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more)).withColumnRenamed("aid", "doc_id")
 
