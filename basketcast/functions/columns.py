@@ -44,13 +44,13 @@ def exp_decay(dt: Column, alpha: float = DEFAULT_ALPHA) -> Column:
 
 
 def parse_item_id(text: Column | str) -> Column:
-    """Item id from stored text: trimmed, non-empty ASCII digits become a bigint, anything else null.
+    """Id from stored text: stripped of ASCII white space at both ends, non-empty ASCII digits become a bigint, anything else null.
 
     ``'12.0'``, ``'n12'``, ``''`` and values that overflow a bigint give null.
     """
     c = F.col(text) if isinstance(text, str) else text
-    t = F.trim(c)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    t = F.btrim(c, F.lit(" \t\n\x0b\f\r"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("bigint"))
 
 
 def utc_day(ts_seconds: Column | str) -> Column:

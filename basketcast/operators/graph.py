@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from basketcast.sources.tables import checkpoint_root
 
 
+SALTS = 32
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.select(F.col("aid").alias("src"), F.col("neighbor").alias("dst"))
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
@@ -36,19 +39,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             F.col("dst").alias("aid"), "component"
         )
         prop = labels.unionByName(from_neighbors).groupBy("aid").agg(F.min("component").alias("component"))
-        jump = prop.alias("a").join(
-            prop.select(F.col("aid").alias("c"), F.col("component").alias("cc")).alias("b"),
-            F.col("a.component") == F.col("b.c"),
-            "left",
-        ).select(F.col("a.aid").alias("aid"), F.least(F.col("a.component"), F.coalesce("cc", "a.component")).alias("component"))
+        # In a large component most nodes carry one label, so the labels' own labels are looked up
+        # over salted keys: each label's row is repeated for every salt.
+        held = prop.select("component").distinct()
+        labels_of = held.join(prop.toDF("held", "next"), F.col("component") == F.col("held")).select(
+            "component", "next", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+        )
+        salted = prop.withColumn("salt", F.pmod(F.xxhash64("aid"), F.lit(SALTS)).cast("int"))
+        jump = salted.join(labels_of, ["component", "salt"], "left").select(
+            "aid", F.least("component", F.coalesce("next", "component")).alias("component")
+        )
         new = jump.repartition(parts, "aid").checkpoint()
         changed = new.join(labels.withColumnRenamed("component", "old"), "aid").where(
             F.col("component") != F.col("old")
         ).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"components still change after {max_rounds} rounds")
 
 
 def weighted_pagerank(
@@ -64,35 +72,24 @@ def weighted_pagerank(
     """
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col("aid").alias("src"), F.col("neighbor").alias("dst"), F.col("weight").alias("w"))
-    nodes = (
-        e.select(F.col("src").alias("aid")).unionByName(e.select(F.col("dst").alias("aid"))).distinct()
-    ).checkpoint()
-    n = nodes.count()
-    out_w = e.groupBy("src").agg(F.sum("w").alias("out_w"))
-    # The transition table is hash-partitioned by source once and the ranks by node, with the same
-    # partition count, so each round joins them in place and shuffles only the contributions.
+    # Ranks and transitions are hash-partitioned alike, so each round shuffles only contributions.
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    trans = (
-        e.join(out_w, "src").where(F.col("out_w") > 0).select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
-    ).repartition(parts, "src").checkpoint()
-    has_out = out_w.where(F.col("out_w") > 0).select(F.col("src").alias("aid"), F.lit(True).alias("has_out"))
-    nodes = nodes.join(has_out, "aid", "left").select(
-        "aid", F.coalesce("has_out", F.lit(False)).alias("has_out")
-    ).repartition(parts, "aid").checkpoint()
-    rank = nodes.select("aid", "has_out", F.lit(1.0 / n).alias("rank"))
-    base = (1.0 - damping) / n
+    nodes = e.select(F.col("src").alias("aid")).unionByName(e.select(F.col("dst").alias("aid"))).distinct()
+    nodes = nodes.repartition(parts, "aid").checkpoint()
+    n = nodes.count()
+    out_w = e.groupBy("src").agg(F.sum("w").alias("out_w")).where("out_w > 0")
+    trans = e.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
+    trans = trans.repartition(parts, "src").checkpoint()
+    rank = nodes.withColumn("rank", F.lit(1.0 / max(n, 1)))
+    restart = F.lit((1.0 - damping) / max(n, 1))
 
     def step(r: DataFrame) -> DataFrame:
-        contrib = trans.join(r.select(F.col("aid").alias("src"), "rank"), "src").groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("p")).alias("c")
-        )
-        dangling = r.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        joined = r.select("aid", "has_out").join(contrib.withColumnRenamed("dst", "aid"), "aid", "left")
-        return joined.select(
-            "aid",
-            "has_out",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(float(n)))).alias("rank"),
-        )
+        # Jumps from nodes without out-edges are uniform, as restarts are: they scale all ranks alike,
+        # which the final division makes up for.
+        given = trans.join(r.withColumnRenamed("aid", "src"), "src").groupBy(F.col("dst").alias("aid"))
+        given = given.agg(F.sum(F.col("rank") * F.col("p")).alias("given"))
+        new = restart + F.lit(damping) * F.coalesce("given", F.lit(0.0))
+        return nodes.join(given, "aid", "left").select("aid", new.alias("rank"))
 
     rounds = 0
     while rounds < max_rounds:
@@ -104,6 +101,7 @@ def weighted_pagerank(
         delta = rank.join(prev.select("aid", F.col("rank").alias("old")), "aid").agg(
             F.sum(F.abs(F.col("rank") - F.col("old")))
         ).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return rank.select("aid", "rank")
+        if delta is None or delta < tol:
+            total = rank.agg(F.sum("rank")).first()[0]
+            return rank.select("aid", (F.col("rank") / F.lit(total)).alias("rank"))
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")

@@ -38,12 +38,16 @@ def click_matrix(covis: DataFrame) -> DataFrame:
 # Why a session-store row cannot be decoded, in the order the checks apply.
 STORE_REASONS = ("bad_key", "null_json", "malformed_json", "non_integer", "length_mismatch", "empty")
 
+# One JSON array and nothing after it, which the JSON parser would ignore; it may hold strings and
+# arrays of its own.
+_PART = r'[^\[\]"]++|"(?:[^"\\]|\\.)*+"'
+WHOLE_ARRAY = rf"^\s*+\[(?:{_PART}|\[(?:{_PART})*+\])*+\]\s*+\z"
+
 
 def parse_store(store: DataFrame) -> DataFrame:
     """Adds ``sid`` (the key as an integer), ``aids``/``tss`` (parsed arrays) and ``reason``
     (null for a decodable row) to session-store rows."""
-    key = F.trim("session")
-    sid = F.when(key.rlike("^[0-9]+$"), key.try_cast("bigint"))
+    sid = parse_item_id("session")
     aids_l = F.from_json("aids_json", "array<bigint>")
     ts_l = F.from_json("ts_json", "array<bigint>")
     aids_s = F.from_json("aids_json", "array<string>")
@@ -55,7 +59,8 @@ def parse_store(store: DataFrame) -> DataFrame:
     parsed = store.select(
         "session", "aids_json", "ts_json",
         sid.alias("sid"), aids_l.alias("aids"), ts_l.alias("tss"),
-        aids_s.isNull().alias("_a_bad"), ts_s.isNull().alias("_t_bad"),
+        (aids_s.isNull() | ~F.col("aids_json").rlike(WHOLE_ARRAY)).alias("_a_bad"),
+        (ts_s.isNull() | ~F.col("ts_json").rlike(WHOLE_ARRAY)).alias("_t_bad"),
     )
     reason = (
         F.when(F.col("sid").isNull(), F.lit("bad_key"))

@@ -48,7 +48,8 @@ def workspace(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for one write of table ``name``; names sort by creation time."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}"
     return f"{workspace(spark)}/{name}/v{stamp}-{uuid.uuid4().hex[:12]}"
 
 
@@ -92,6 +93,8 @@ def write_submission(df: DataFrame, name: str = "submission", path: str | None =
         .write.mode("errorifexists")
         .option("header", True)
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(out)
     )
     return out

@@ -6,8 +6,7 @@ rows that differ only in ``sent_at`` are separate events.
 
 Redeliveries are removed with the streaming ``dropDuplicates`` over all five columns, whose state
 (checkpointed, per key, spread over executors) keeps the stream exact however late a copy
-arrives. With ``dedup_horizon`` the state is bounded instead: copies arriving more than that
-horizon (of ``sent_at``) after the original are no longer recognised.
+arrives.
 """
 
 from __future__ import annotations
@@ -59,22 +58,20 @@ def quarantine_reason() -> Column:
     )
 
 
-def deduplicated(rows: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def deduplicated(rows: DataFrame) -> DataFrame:
     """Rows with redelivered copies removed (streaming or batch)."""
-    if dedup_horizon and rows.isStreaming:
-        return rows.withWatermark("sent_at", dedup_horizon).dropDuplicatesWithinWatermark(ROW_COLUMNS)
     return rows.dropDuplicates(ROW_COLUMNS)
 
 
-def valid_events(rows: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def valid_events(rows: DataFrame) -> DataFrame:
     """Distinct valid rows."""
-    return deduplicated(rows.where(is_valid()), dedup_horizon)
+    return deduplicated(rows.where(is_valid()))
 
 
-def quarantined(rows: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def quarantined(rows: DataFrame) -> DataFrame:
     """Distinct unusable rows, five columns unchanged, with their ``reason``."""
     bad = rows.where(~is_valid())
-    return deduplicated(bad, dedup_horizon).withColumn("reason", quarantine_reason())
+    return deduplicated(bad).withColumn("reason", quarantine_reason())
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
