@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 DECAY = 0.7
 SPAN = 8
 LANDMARKS = 300
-SAMPLE_DOCUMENTS = 3_000
+SAMPLE_DOCUMENTS = 2_000
 EXCERPT_CHARS = 6_000
 TABLE_WORDS = 1_000_000
+CHUNK_WORDS = 20_000
 THRESHOLD = 0.7
 
 LETTERS = 28  # 1 to 26 are a to z, 27 any other letter, 0 what no triple may use
@@ -83,6 +84,10 @@ class Model:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Distance of each word from the separating plane; positive is toxic."""
+        parts = [self._some_scores(words[at : at + CHUNK_WORDS]) for at in range(0, len(words), CHUNK_WORDS)]
+        return np.concatenate(parts) if parts else np.empty(0)
+
+    def _some_scores(self, words: list[str]) -> np.ndarray:
         codes, starts = _letters(words)
         total = np.zeros(len(codes))
         for a, b in STEPS:
@@ -138,13 +143,14 @@ def learn(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
     label = np.asarray(toxic)
     if not len(label) or label.min() == label.max():
         return Model(np.zeros(LETTERS**3), bias=-1.0)
-    sentences = [[part for part in map(words_of, SENTENCE.split(text)) if part] for text in texts]
-    seen = [Counter(), Counter()]
-    for parts, y in zip(sentences, label, strict=True):
-        seen[y].update({word for part in parts for word in part})
-    vocabulary = sorted(seen[0] | seen[1])
-    place = {word: i for i, word in enumerate(vocabulary)}
-    in_toxic, in_clean = (np.array([seen[y][word] for word in vocabulary], dtype=float) for y in (1, 0))
+    place: dict[str, int] = {}
+    number = lambda part: np.array([place.setdefault(word, len(place)) for word in part], dtype=np.int32)
+    ids = [[number(part) for part in map(words_of, SENTENCE.split(text)) if part] for text in texts]
+    vocabulary = list(place)
+    in_clean, in_toxic = np.zeros((2, len(vocabulary)))
+    for parts, y in zip(ids, label, strict=True):
+        if parts:
+            (in_toxic if y else in_clean)[np.unique(np.concatenate(parts))] += 1
     share = (label == 1).mean()
     expected = (in_toxic + in_clean) * share
     score = (in_toxic - expected) / np.sqrt(expected + 1)  # how far above chance toxic documents hold the word
@@ -155,7 +161,6 @@ def learn(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(float))
     kept = values > 1e-4
     half = vectors[:, kept] / np.sqrt(values[kept])  # kernel values at the landmarks to coordinates
-    ids = [[np.array([place[word] for word in part]) for part in parts] for parts in sentences]
     kernel: dict[int, np.ndarray] = {}
     for at in range(rounds):
         above = 0.0 if at else 3.0  # the first scores are standard deviations
@@ -207,9 +212,7 @@ def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
             if len(table) > TABLE_WORDS:
                 table.clear()
             if new := list(set().union(*documents).difference(table)):
-                for at in range(0, len(new), 50_000):
-                    some = new[at : at + 50_000]
-                    table.update(zip(some, model.word_scores(some).tolist(), strict=True))
+                table.update(zip(new, model.word_scores(new).tolist(), strict=True))
             scores = [np.fromiter(map(table.__getitem__, words), float, len(words)) for words in documents]
             yield pd.Series(model.probability(scores))
 
