@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-TABLE_WORDS = 1_200_000
+TABLE_WORDS = 900_000
 LONG_WORD = 64
 
 # Latin letters, then ASCII punctuation without the apostrophe that contractions hold.

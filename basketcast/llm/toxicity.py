@@ -28,21 +28,21 @@ SPAN = 8
 LANDMARKS = 300
 SAMPLE_DOCUMENTS = 2_000
 EXCERPT_CHARS = 6_000
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 400_000
 CHUNK_WORDS = 20_000
+CHUNK_TEXTS = 200
 THRESHOLD = 0.7
 
 LETTERS = 28  # 1 to 26 are a to z, 27 any other letter, 0 what no triple may use
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 SENTENCE = re.compile(r"[.!?\n]+\s")
-SPACED = re.compile(r"(?<!\S)(?:\w[ .*_-]+){2,}\w(?!\S)")
+SPACED = re.compile(r"(?: \w){3,}(?= )")
 STEPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 
 
 def words_of(text: str) -> list[str]:
-    """Lower-case words; letters written one by one, as in ``a b c``, are joined into one word."""
-    text = text.lower()
-    return SPACED.sub(lambda m: re.sub(r"[ .*_-]+", "", m[0]), text).split()
+    """Lower-case words; three or more letters written one by one, as in ``a b c``, are one word."""
+    return SPACED.sub(lambda m: " " + m[0].replace(" ", ""), f" {text.lower()} ").split()
 
 
 def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -207,13 +207,16 @@ def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
 
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table: dict[str, float] = {}
-        for part in texts:
-            documents = [words_of(text) if text else [] for text in part]
-            if len(table) > TABLE_WORDS:
-                table.clear()
-            if new := list(set().union(*documents).difference(table)):
-                table.update(zip(new, model.word_scores(new).tolist(), strict=True))
-            scores = [np.fromiter(map(table.__getitem__, words), float, len(words)) for words in documents]
-            yield pd.Series(model.probability(scores))
+        for batch in texts:
+            found = []
+            for at in range(0, len(batch), CHUNK_TEXTS):
+                documents = [words_of(text) if text else [] for text in batch.iloc[at : at + CHUNK_TEXTS]]
+                if len(table) > TABLE_WORDS:
+                    table.clear()
+                if new := list(set().union(*documents).difference(table)):
+                    table.update(zip(new, model.word_scores(new).tolist(), strict=True))
+                scores = [np.fromiter(map(table.__getitem__, words), float, len(words)) for words in documents]
+                found.append(model.probability(scores))
+            yield pd.Series(np.concatenate(found) if found else np.empty(0))
 
     return docs.withColumn(column, F.pandas_udf(run, "double")("text"))
