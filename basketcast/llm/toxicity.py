@@ -116,14 +116,18 @@ def evidence(scores: np.ndarray) -> tuple[float, float, float]:
 
 def _fit_plane(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Squared-hinge support vector machine by Newton steps; the last column of ``x`` is 1."""
+    loss = lambda p: weight @ np.maximum(0, 1 - y * (x @ p)) ** 2 + ridge * p @ p
     plane = np.zeros(x.shape[1])
-    for _ in range(30):
+    for _ in range(50):
         inside = y * (x @ plane) < 1
         held = x[inside] * weight[inside, None]
-        new = np.linalg.solve(held.T @ x[inside] + ridge * np.eye(x.shape[1]), held.T @ y[inside])
-        if np.allclose(new, plane, atol=1e-6):
+        step = np.linalg.solve(held.T @ x[inside] + ridge * np.eye(x.shape[1]), held.T @ y[inside]) - plane
+        size = 1.0
+        while size > 1e-4 and loss(plane + size * step) > loss(plane):
+            size /= 2
+        if size <= 1e-4 or np.abs(step).max() < 1e-6:
             break
-        plane = new
+        plane = plane + size * step
     return plane
 
 
@@ -151,9 +155,11 @@ def learn(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
     for parts, y in zip(ids, label, strict=True):
         if parts:
             (in_toxic if y else in_clean)[np.unique(np.concatenate(parts))] += 1
-    share = (label == 1).mean()
-    expected = (in_toxic + in_clean) * share
-    score = (in_toxic - expected) / np.sqrt(expected + 1)  # how far above chance toxic documents hold the word
+    # How much likelier a toxic document holds the word, at the lower end of two standard errors,
+    # against four times as likely.
+    odds = np.log((in_toxic + 0.5) / (in_clean + 0.5)) - np.log((label == 1).sum() / (label == 0).sum())
+    score = odds - 2 * np.sqrt(1 / (in_toxic + 0.5) + 1 / (in_clean + 0.5)) - np.log(4)
+    telling = score > 0
     marked = np.argsort(-score, kind="stable")[: landmarks // 3]
     common = np.argsort(-in_clean, kind="stable")[: landmarks // 3]
     spread = np.random.default_rng(0).permutation(len(vocabulary))[: landmarks // 3]
@@ -162,13 +168,12 @@ def learn(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
     kept = values > 1e-4
     half = vectors[:, kept] / np.sqrt(values[kept])  # kernel values at the landmarks to coordinates
     kernel: dict[int, np.ndarray] = {}
-    for at in range(rounds):
-        above = 0.0 if at else 3.0  # the first scores are standard deviations
+    for _ in range(rounds):
         examples: Counter = Counter()
         for parts, y in zip(ids, label, strict=True):
             worst = sorted((int(part[np.argmax(score[part])]) for part in parts), key=lambda i: -score[i])
             if y:
-                worst = worst[:1] + [i for i in worst[1:] if score[i] > above]
+                worst = worst[:1] + [i for i in worst[1:] if telling[i]]
             examples.update((i, int(y)) for i in (worst if y else worst[:3]))
         words, y = np.array(list(examples)).T
         new = [i for i in dict.fromkeys(words.tolist()) if i not in kernel]
