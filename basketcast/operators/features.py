@@ -92,12 +92,15 @@ def history_items(histories: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFra
     )
 
 
-def covis_aggregates(items: DataFrame, matrix: DataFrame, hot: Column | None = None) -> DataFrame:
+def covis_aggregates(
+    items: DataFrame, matrix: DataFrame, hot: Column | None = None, deviation: bool = True
+) -> DataFrame:
     """Per ``(session, candidate)`` sums, maxima and last-event values of ``s_i`` and ``s_i * d_i``,
     and the candidate's latest ts in the history (``item_last_ts``) where it occurs there.
 
     ``hot`` (a bounded array of popular items) spreads the join rows of those items over several
-    tasks.
+    tasks. Without ``deviation`` the variance ``co_var_matched`` is null, which saves a row per
+    repeated event.
     """
     j = salted_join(
         items.select("session", "aid", "cnt", "sum_d", "max_d", "last_d"),
@@ -106,38 +109,47 @@ def covis_aggregates(items: DataFrame, matrix: DataFrame, hot: Column | None = N
         hot,
         "session",
     )
-    # One row per matched history event: each per-item row is repeated by its event count after
-    # the join (no extra shuffle), so Spark's stable central-moment aggregate gives the variance of
-    # the matched scores. Per-event shares of the item's recency sum keep the weighted sum exact.
-    per_event = j.select(
+    matched = j.select(
         "session",
         F.col("neighbor").alias("candidate"),
         F.col("weight").cast("double").alias("w"),
-        (F.col("sum_d") / F.col("cnt")).alias("d_share"),
+        "cnt",
+        "sum_d",
         "max_d",
         "last_d",
         F.lit(None).cast("bigint").alias("item_last_ts"),
-        F.explode(F.array_repeat(F.lit(0), F.col("cnt").cast("int"))).alias("_r"),
-    ).drop("_r")
+    )
+    if deviation:
+        # One row per matched history event: each per-item row is repeated by its event count after
+        # the join (no extra shuffle), so Spark's stable central-moment aggregate gives the variance
+        # of the matched scores. Each carries its share of the item's recency sum.
+        matched = matched.select(
+            "session", "candidate", "w",
+            F.lit(1).cast("bigint").alias("cnt"),
+            (F.col("sum_d") / F.col("cnt")).alias("sum_d"),
+            "max_d", "last_d", "item_last_ts",
+            F.explode(F.array_repeat(F.lit(0), F.col("cnt").cast("int"))).alias("_r"),
+        ).drop("_r")
     # The candidate's own occurrences in the history ride along in the same aggregation, as rows
     # without a score, instead of a separate join.
     seen = items.select(
         "session",
         F.col("aid").alias("candidate"),
         F.lit(None).cast("double").alias("w"),
-        F.lit(None).cast("double").alias("d_share"),
+        F.lit(None).cast("bigint").alias("cnt"),
+        F.lit(None).cast("double").alias("sum_d"),
         F.lit(None).cast("double").alias("max_d"),
         F.lit(None).cast("double").alias("last_d"),
         "item_last_ts",
     ).where(F.col("candidate").isNotNull())
     w = F.col("w")
-    return per_event.unionByName(seen).groupBy("session", "candidate").agg(
+    return matched.unionByName(seen).groupBy("session", "candidate").agg(
         F.max(w).alias("co_max"),
-        F.sum(w).alias("co_sum"),
-        F.count(w).alias("co_matched"),
-        F.var_pop(w).alias("co_var_matched"),
+        F.sum(w * F.col("cnt")).alias("co_sum"),
+        F.sum("cnt").alias("co_matched"),
+        (F.var_pop(w) if deviation else F.lit(None).cast("double")).alias("co_var_matched"),
         F.max(w * F.col("max_d")).alias("co_max_weighted"),
-        F.sum(w * F.col("d_share")).alias("co_sum_weighted"),
+        F.sum(w * F.col("sum_d")).alias("co_sum_weighted"),
         F.max(F.when(F.col("last_d").isNotNull(), w)).alias("co_last"),
         F.max(w * F.col("last_d")).alias("co_last_weighted"),
         F.max("item_last_ts").alias("item_last_ts"),
@@ -151,10 +163,13 @@ def hot_items(items: DataFrame, k: int = 50) -> Column:
 
 
 def features_from_items(
-    candidates: DataFrame, items: DataFrame, matrix: DataFrame, hot: Column | None = None
+    candidates: DataFrame,
+    items: DataFrame,
+    matrix: DataFrame,
+    hot: Column | None = None,
+    names: tuple[str, ...] = EXTENDED_FEATURES,
 ) -> DataFrame:
-    """The 19 columns ``session, candidate`` and :data:`EXTENDED_FEATURES` from
-    :func:`history_items` rows.
+    """``session``, ``candidate`` and the features ``names`` from :func:`history_items` rows.
 
     ``candidates`` is ``(session, candidate, score)``; candidates whose session has no history are
     dropped. Keeping ``items`` (see ``sources.tables.Reuse``) lets its uses here share one
@@ -164,7 +179,7 @@ def features_from_items(
         F.max("n").alias("n"), F.max("max_ts").alias("max_ts"),
         F.max("min_ts").alias("min_ts"), F.max("last_aid").alias("last_aid"),
     )
-    agg = covis_aggregates(items, matrix, hot)
+    agg = covis_aggregates(items, matrix, hot, "co_std" in names)
     c = candidates.select("session", "candidate", F.col("score").cast("double").alias("base_score"))
     j = c.join(stats, "session").join(agg, ["session", "candidate"], "left")
     z = F.lit(0.0)
@@ -201,20 +216,20 @@ def features_from_items(
         F.coalesce("co_last", z).cast("double").alias("co_last"),
         F.coalesce("co_last_weighted", z).alias("co_last_weighted"),
         F.sqrt(F.greatest(var, z)).alias("co_std"),
-    )
+    ).select("session", "candidate", *names)
 
 
 def extended_features(
     candidates: DataFrame, histories: DataFrame, matrix: DataFrame, alpha: float = DEFAULT_ALPHA
 ) -> DataFrame:
     """The 19 columns ``session, candidate`` and :data:`EXTENDED_FEATURES`."""
-    return features_from_items(candidates, history_items(histories, alpha), matrix)
+    items = history_items(histories, alpha)
+    return features_from_items(candidates, items, matrix, hot_items(items))
 
 
 def base_features(
     candidates: DataFrame, histories: DataFrame, matrix: DataFrame, alpha: float = DEFAULT_ALPHA
 ) -> DataFrame:
     """The 10 columns ``session, candidate`` and :data:`BASE_FEATURES`."""
-    return extended_features(candidates, histories, matrix, alpha).select(
-        "session", "candidate", *BASE_FEATURES
-    )
+    items = history_items(histories, alpha)
+    return features_from_items(candidates, items, matrix, hot_items(items), BASE_FEATURES)

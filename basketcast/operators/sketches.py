@@ -1,103 +1,42 @@
-"""Bounded-memory summaries: frequent items (heavy hitters), distinct counts and quantiles.
+"""Bounded-memory summaries: frequent items (heavy hitters) and distinct counts.
 
-Heavy hitters use Misra-Gries summaries, which are mergeable: every input partition folds its rows,
-one Arrow batch at a time, into at most ``k`` counters, so a task holds ``k`` counters plus one
-batch whatever the partition size. The per-partition summaries (at most ``k`` rows each) are then
-summed per key across partitions with an ordinary aggregation. A summed counter never exceeds the
-true count and falls short of it by at most ``T / (k + 1)``, ``T`` being the number of input rows.
-
-Distinct counts use Spark's HLL sketches (``hll_sketch_agg``), exact in their coupon mode for small
-sets and within about ``1.04 / sqrt(2**lg_k)`` relative error beyond; quantiles use
-``percentile_approx``.
+Heavy hitters come from Spark's ``approx_top_k``, whose summaries are built per partition and merged,
+so a task holds a fixed number of counters whatever its input. Distinct counts use Spark's HLL
+sketches (``hll_sketch_agg``), exact in their coupon mode for small sets and within about
+``1.04 / sqrt(2**lg_k)`` relative error beyond.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from basketcast.sources.tables import checkpoint_root
-
-# The per-partition summarizer runs in Python workers; ship this module's code with the task so
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def misra_gries_fold(summary: pd.Series, counts: pd.Series, k: int) -> pd.Series:
-    """Merge exact ``counts`` into a Misra-Gries ``summary`` and cut it back to ``k`` counters by
-    subtracting the ``(k + 1)``-th largest counter from all and keeping the positive ones."""
-    merged = summary.add(counts, fill_value=0) if len(summary) else counts
-    if len(merged) > k:
-        cut = merged.nlargest(k + 1).iloc[-1]
-        merged = merged - cut
-        merged = merged[merged > 0]
-    return merged
-
-
-def _summarize(keys: list[str], k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            pdf = pdf.dropna(subset=keys)
-            rows += len(pdf)
-            if len(pdf):
-                counts = pdf.groupby(keys, sort=False).size()
-                summary = misra_gries_fold(summary, counts, k)
-        out = summary.rename("c").reset_index() if len(summary) else pd.DataFrame(
-            {**{key: pd.Series(dtype="Int64") for key in keys}, "c": pd.Series(dtype="int64")}
-        )
-        out["rows"] = 0
-        total = pd.DataFrame({**{key: [None] for key in keys}, "c": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True).astype(
-            {**{key: "Int64" for key in keys}, "c": "int64", "rows": "int64"}
-        )
 
-    return run
 
+def heavy_hitters(rows: DataFrame, keys: list[str], support: float, floor: float, error: float) -> DataFrame:
+    """``(*keys, n)``: keys (integers) with approximate counts, where ``T`` rows have no null key.
 
-def frequent_items(rows: DataFrame, keys: list[str], error: float) -> DataFrame:
-    """``(*keys, n, total)``: Misra-Gries estimates with ``f - error * T / 2 <= n <= f`` for every
-    key listed, and ``total = T``, the number of rows with a key. Keys left out have
-    ``f <= error * T / 2``.
-
-    Each partition keeps ``k = ceil(2 / error)`` counters.
+    Every key holding at least ``support`` of the ``T`` rows is listed, none holding less than
+    ``floor`` is, and ``n`` is within ``error * T`` of the true count.
     """
-    k = int(math.ceil(2.0 / error))
-    schema = T.StructType(
-        [T.StructField(key, T.LongType()) for key in keys]
-        + [T.StructField("c", T.LongType()), T.StructField("rows", T.LongType())]
+    if not floor + error < support - error:
+        raise ValueError("need floor + error < support - error")
+    # A summary of m counters errs by at most 3.5 / m of the rows.
+    tracked = math.ceil(4 / error)
+    # The summary takes no structs, so several keys travel as one text.
+    value = F.col(keys[0]).cast("bigint") if len(keys) == 1 else F.concat_ws(" ", *keys)
+    summary = rows.dropna(subset=keys).select(value.alias("value")).agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(value, {math.ceil(1 / floor)}, {tracked})").alias("top"),
     )
-    checkpoint_root(rows.sparkSession)
-    summaries = rows.select(*keys).mapInPandas(_summarize(keys, k), schema)
-    merged = summaries.groupBy(*keys).agg(F.sum("c").alias("n"), F.sum("rows").alias("r")).checkpoint()
-    total = merged.where(F.col(keys[0]).isNull()).agg(F.sum("r")).first()[0] or 0
-    return merged.where(F.col(keys[0]).isNotNull()).select(
-        *keys, F.col("n").cast("bigint").alias("n"), F.lit(int(total)).cast("bigint").alias("total")
+    found = summary.select("total", F.explode("top").alias("x")).select("total", "x.item", F.col("x.count").alias("n"))
+    parts = [F.col("item")] if len(keys) == 1 else [F.split("item", " ")[i] for i in range(len(keys))]
+    return found.where(F.col("n") >= F.col("total") * F.lit((floor + support) / 2)).select(
+        *[part.cast("bigint").alias(key) for part, key in zip(parts, keys, strict=True)], "n"
     )
 
 
-def heavy_hitters(rows: DataFrame, keys: list[str], support: float, floor: float, error: float) -> DataFrame:
-    """Keys with approximate counts ``n``: every key holding at least ``support`` of the rows is
-    listed, none holding less than ``floor`` is, and ``|n - f| <= error * T``.
-
-    A key is listed when its estimate reaches the middle of ``[floor, support - error / 2]``: an
-    estimate is never above the true count and at most ``error * T / 2`` below it.
-    """
-    if not floor < support - error / 2.0:
-        raise ValueError("need floor < support - error / 2")
-    threshold = (floor + support - error / 2.0) / 2.0
-    est = frequent_items(rows, keys, error)
-    return est.where(F.col("n") >= F.col("total") * F.lit(threshold)).select(*keys, "n")
-
-
 def approx_distinct(col: str | Column, lg_k: int = 14) -> Column:
     """Estimated number of distinct values of ``col`` in a group."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketcast.operators import covis as cv
 from basketcast.operators import features as ft
-from basketcast.plans.candidates import pool_from_log
+from basketcast.plans.candidates import generate_candidates, pool_from_log, popular_items
 from basketcast.plans.stored import stored_matrix
 from basketcast.sources.logs import load_log
 from basketcast.sources.stored import click_matrix, conform_candidates, parse_store
@@ -36,17 +36,22 @@ def train_feature_frame(spark: SparkSession, data_dir: str, keep=no_reuse) -> Da
     matrix = keep(cv.typed_adjacent_matrix(train))
     pool = pool_from_log(train, train, matrix)
     items = keep(ft.history_items(ft.histories_from_log(train)))
-    feats = ft.features_from_items(pool, items, click_matrix(matrix), ft.hot_items(items))
-    return feats.select("session", "candidate", *ft.BASE_FEATURES)
+    return ft.features_from_items(pool, items, click_matrix(matrix), ft.hot_items(items), ft.BASE_FEATURES)
+
+
+def candidate_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histories of the test sessions that have stored candidates."""
+    wanted = spark.read.parquet(f"{data_dir}/candidate_files.parquet").select("session").distinct()
+    return ft.histories_from_log(load_log(spark, data_dir, "test_sessions").join(wanted, "session", "left_semi"))
 
 
 def test_feature_frame(spark: SparkSession, data_dir: str, keep=no_reuse) -> DataFrame:
     """Base features of the stored test candidates against the stored click matrix."""
-    items = keep(ft.history_items(ft.histories_from_log(load_log(spark, data_dir, "test_sessions"))))
-    feats = ft.features_from_items(
-        stored_candidates(spark, data_dir), items, stored_click_matrix(spark, data_dir), ft.hot_items(items)
+    items = keep(ft.history_items(candidate_histories(spark, data_dir)))
+    matrix = stored_click_matrix(spark, data_dir)
+    return ft.features_from_items(
+        stored_candidates(spark, data_dir), items, matrix, ft.hot_items(items), ft.BASE_FEATURES
     )
-    return feats.select("session", "candidate", *ft.BASE_FEATURES)
 
 
 def base_features_train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +107,7 @@ def _extended_from_store(spark: SparkSession, data_dir: str, keep: Reuse) -> Dat
         store.where(F.col("hist").isNotNull())
         .select(F.col("key").try_cast("bigint").alias("session"), "hist")
         .where(F.col("session").isNotNull() & (F.col("session").cast("string") == F.col("key")))
+        .join(cands.select("session").distinct(), "session", "left_semi")
     )
     items = keep(ft.history_items(histories))
     feats = ft.features_from_items(cands, items, stored_click_matrix(spark, data_dir), ft.hot_items(items))
@@ -111,13 +117,29 @@ def _extended_from_store(spark: SparkSession, data_dir: str, keep: Reuse) -> Dat
 def extended_features_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seventeen features for the stored candidates, with histories from the test session log."""
     with Reuse() as keep:
-        items = keep(ft.history_items(ft.histories_from_log(load_log(spark, data_dir, "test_sessions"))))
+        items = keep(ft.history_items(candidate_histories(spark, data_dir)))
         feats = ft.features_from_items(
             stored_candidates(spark, data_dir), items, stored_click_matrix(spark, data_dir), ft.hot_items(items)
         )
         return write_and_reload(feats, "extended_features_from_log")
 
 
+def log_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seventeen features for the training sessions that have clicks, from the training log alone.
+
+    Builds and saves the windowed matrix, loads the saved one, writes candidates from it and from
+    the log's popular items, and writes their features.
+    """
+    with Reuse() as keep:
+        train = keep(load_log(spark, data_dir, "train_sessions"))
+        matrix = write_and_reload(cv.windowed_matrices(train), "log_matrix", ["kind"])
+        pool = generate_candidates(train, matrix, popular_items(train), skip_clickless=True)
+        pool = write_and_reload(pool, "log_candidates")
+        items = keep(ft.history_items(ft.histories_from_log(train)))
+        feats = ft.features_from_items(pool, items, click_matrix(matrix), ft.hot_items(items))
+        return write_and_reload(feats, "log_features")
+
+
 def profile_features(features: DataFrame, columns: tuple[str, ...] = ft.BASE_FEATURES) -> DataFrame:
     """``(feature, rows, zeros, min_value, max_value, mean_value, distinct_values)`` per column.
 

@@ -65,10 +65,14 @@ def _model_root(summary: DataFrame) -> str:
     return path.rsplit("/", 1)[0]
 
 
-def ranked_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored test candidates with the three saved rankers and write each session's top
-    20 per event type as a submission CSV."""
-    root = _model_root(train_rankers(spark, data_dir))
+def ranked_submission(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """Score the stored test candidates with three rankers and write each session's top 20 per
+    event type as a submission CSV.
+
+    ``model_root`` is a folder of rankers saved earlier, one subfolder per event type; without it
+    the rankers are trained first.
+    """
+    root = model_root or _model_root(train_rankers(spark, data_dir))
     with Reuse() as keep:
         features = write_and_reload(test_feature_frame(spark, data_dir, keep), "base_features_test")
     return write_submission_and_reload(rank_and_format(features, root), "ranked_submission")

@@ -21,6 +21,7 @@ from basketcast.sources.stored import (
 )
 from basketcast.sources.tables import (
     checkpoint_root,
+    current_version,
     publish_version,
     write_and_reload,
     write_submission_and_reload,
@@ -28,7 +29,16 @@ from basketcast.sources.tables import (
 )
 
 
+MATRIX_CONF = "spark.basketcast.matrix"
+
+
 def stored_matrix(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """The saved matrix that jobs work with: the current version of the workspace table that the
+    setting ``spark.basketcast.matrix`` names, else ``stored_covis`` of ``data_dir``."""
+    name = spark.conf.get(MATRIX_CONF, None)
+    version = current_version(spark, name) if name else None
+    if version:
+        return spark.read.parquet(version).where(F.col("kind").isin(*kinds)).select("kind", "aid", "neighbor", "weight")
     return read_stored_matrix(spark, f"{data_dir}/stored_covis.parquet", kinds)
 
 
@@ -70,8 +80,9 @@ def item_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_matrix_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add freshly built windowed edges to the stored matrix and trim to 50 neighbours again.
 
-    The merged matrix is published as a new version partitioned by kind; readers move from the
-    old to the new version in one step.
+    The merged matrix is published as a new version, partitioned by kind, of the table that the
+    setting ``spark.basketcast.matrix`` names. With that setting it replaces the stored matrix: all
+    jobs, this one included, move to the new version in one step.
     """
     old = stored_matrix(spark, data_dir).withColumnRenamed("weight", "w_old")
     new = cv.windowed_matrices(load_log(spark, data_dir, "train_sessions")).withColumnRenamed("weight", "w_new")
@@ -82,7 +93,7 @@ def merge_matrix_update(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce("w_old", F.lit(0.0)) + F.coalesce("w_new", F.lit(0.0))).alias("weight"),
     )
     trimmed = cv.top_neighbors(merged, 50)
-    path = publish_version(trimmed, "stored_covis", ["kind"])
+    path = publish_version(trimmed, spark.conf.get(MATRIX_CONF, None) or "stored_covis", ["kind"])
     return spark.read.parquet(path).select("kind", "aid", "neighbor", "weight")
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketcast.sources.tables import path_exists
+
 EVENT_STRUCT = T.StructType(
     [
         T.StructField("aid", T.LongType()),
@@ -83,5 +85,9 @@ def flatten_events(sessions: DataFrame, pos_base: int = 1) -> DataFrame:
 
 
 def load_log(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Distinct sessions of ``<data_dir>/<table>.parquet``."""
-    return distinct_sessions(read_sessions(spark, f"{data_dir}/{table}.parquet"))
+    """Distinct sessions of ``<data_dir>/<table>.parquet``, or of the JSON lines in
+    ``<table>.jsonl`` (a file or a folder of files) where there is no Parquet table."""
+    parquet, lines = f"{data_dir}/{table}.parquet", f"{data_dir}/{table}.jsonl"
+    if path_exists(spark, lines) and not path_exists(spark, parquet):
+        return distinct_sessions(read_sessions_json(spark, lines))
+    return distinct_sessions(read_sessions(spark, parquet))

@@ -117,6 +117,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def publish_version(df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
     """Write a new version of table ``name``. A version becomes visible to :func:`current_version`
     only once its commit marker exists, so readers switch from the old to the new table at once."""

@@ -2,15 +2,17 @@
 
 import glob
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketcast.operators import labels as lb
 from basketcast.operators import ranking as rk
+from basketcast.operators.covis import windowed_matrices
 from basketcast.operators.features import BASE_FEATURES
-from basketcast.plans import stored
-from basketcast.sources.logs import SESSION_SCHEMA, check_session_schema, read_sessions_json
+from basketcast.plans import ranking, stored
+from basketcast.sources.logs import SESSION_SCHEMA, check_session_schema, load_log, read_sessions_json
 from basketcast.sources.stored import build_store, conform_candidates, parse_store, store_events
 from basketcast.sources.tables import current_version, read_submission, write_submission
 
@@ -123,12 +125,25 @@ def test_json_log_reader_fails_on_a_malformed_line(spark, scratch):
         read_sessions_json(spark, f"{scratch}/bad.jsonl").collect()
 
 
-def test_merged_matrix_is_published_as_the_current_version(spark, data_root):
-    path = f"{data_root}/sf0.001"
-    merged = stored.merge_matrix_update(spark, path)
-    current = current_version(spark, "stored_covis")
-    assert current is not None
-    assert spark.read.parquet(current).count() == merged.count()
+def test_merging_again_adds_the_new_weights_again(spark, data_root):
+    path, name = f"{data_root}/sf0.001", f"matrix_{uuid.uuid4().hex}"
+    edges = lambda m: {(r["kind"], r["aid"], r["neighbor"]): r["weight"] for r in m.collect()}
+    given = edges(stored.stored_matrix(spark, path))
+    fresh = edges(windowed_matrices(load_log(spark, path, "train_sessions")))
+    spark.conf.set(stored.MATRIX_CONF, name)
+    try:
+        once = edges(stored.merge_matrix_update(spark, path))
+        assert edges(stored.stored_matrix(spark, path)) == once
+        twice = edges(stored.merge_matrix_update(spark, path))
+        assert edges(spark.read.parquet(current_version(spark, name))) == twice
+    finally:
+        spark.conf.unset(stored.MATRIX_CONF)
+    assert edges(stored.stored_matrix(spark, path)) == given
+    for result, times in ((once, 1), (twice, 2)):
+        kept = [edge for edge in result if edge in once]
+        assert kept
+        for edge in kept:
+            assert result[edge] == pytest.approx(given.get(edge, 0) + times * fresh.get(edge, 0))
 
 
 def test_reuse_by_writing_gives_the_same_features(spark, data_root):
@@ -141,3 +156,11 @@ def test_reuse_by_writing_gives_the_same_features(spark, data_root):
     with Reuse("write") as keep:
         written = sorted(map(tuple, feature_jobs.test_feature_frame(spark, path, keep).collect()))
     assert kept == written and len(kept) > 0
+
+
+def test_saved_rankers_serve_without_training(spark, data_root, planted, scratch, monkeypatch):
+    rk.save_rankers(rk.train_rankers(planted, BASE_FEATURES, maxIter=3), f"{scratch}/models")
+    monkeypatch.setattr(ranking, "train_rankers", None)
+    rows = ranking.ranked_submission(spark, f"{data_root}/sf0.001", f"{scratch}/models").collect()
+    assert rows and {r["session_type"].split("_")[1] for r in rows} == {"clicks", "carts", "orders"}
+    assert all(0 < len(r["labels"].split()) <= 20 for r in rows)
