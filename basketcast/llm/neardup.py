@@ -29,6 +29,7 @@ BANDS, ROWS = 32, 6
 BATCH = 32
 MISS = 1e-5
 BUCKET_ROWS = 4_096
+CHUNK_PAIRS = 500_000
 
 
 def _multipliers() -> np.ndarray:
@@ -103,10 +104,11 @@ def _forest(left: np.ndarray, right: np.ndarray, matches: np.ndarray, rows: int)
     return np.array(kept, dtype=np.int64)
 
 
-def _shared(left: np.ndarray, right: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles the sets of each pair have in common; all rows between a pair are of its run."""
-    ends = np.cumsum([0, *map(len, sets)])
-    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+def _shared(left: np.ndarray, right: np.ndarray, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many shingles the sets of each pair have in common; all rows between a pair are of its run.
+
+    ``codes`` holds the numbered shingles of all rows one after the other, ``ends`` where each row's begin.
+    """
     common = np.zeros(len(left), dtype=np.int64)
     marked = np.zeros(len(codes) + 1, dtype=bool)
     order = np.argsort(left, kind="stable")
@@ -120,6 +122,52 @@ def _shared(left: np.ndarray, right: np.ndarray, sets: list[np.ndarray]) -> np.n
     return common
 
 
+def _chunks(found: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The same pairs, gathered into chunks of about ``CHUNK_PAIRS``."""
+    held, count = [], 0
+    for part in found:
+        if len(part[0]):
+            held.append(part)
+            count += len(part[0])
+        if count >= CHUNK_PAIRS:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, count = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
+def linked_rows(
+    rows: pd.DataFrame, starts: np.ndarray, bounds: list[int], similarity: float | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """A spanning forest of the surviving pairs of different groups within each run, as row numbers.
+
+    Near copies of one text survive in nearly all their pairs, so each chunk of pairs is merged into
+    the forest at once: no more than one edge a row and one chunk are held.
+    """
+    signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
+    group = rows["group"].to_numpy()
+    if similarity:
+        sizes = rows["shingles"].map(len).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        codes = np.unique(np.concatenate(rows["shingles"].tolist()), return_inverse=True)[1]
+
+    def found() -> Iterator[tuple[np.ndarray, ...]]:
+        for left, right in _pairs(starts, np.diff([*starts, len(rows)])):
+            apart = group[left] != group[right]
+            yield surviving(signatures, left[apart], right[apart], bounds)
+
+    forest = (np.empty(0, dtype=np.int64),) * 3
+    for left, right, matches in _chunks(found()):
+        if similarity:
+            matches = _shared(left, right, codes, ends)
+            alike = matches * 100 >= (sizes[left] + sizes[right] - matches) * round(similarity * 100)
+            left, right, matches = left[alike], right[alike], matches[alike]
+        merged = [np.concatenate(both) for both in zip(forest, (left, right, matches), strict=True)]
+        kept = _forest(*merged, len(rows))
+        forest = tuple(part[kept] for part in merged)
+    return forest[0], forest[1]
+
+
 def _survivors(buckets: DataFrame, bounds: list[int], similarity: float | None = None) -> DataFrame:
     """Distinct pairs ``(a, b)`` of different groups that survive in some bucket, as a spanning forest.
     With ``similarity``, only pairs count whose ``shingles`` are that much alike.
@@ -134,22 +182,10 @@ def _survivors(buckets: DataFrame, bounds: list[int], similarity: float | None =
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in whole_runs(batches, keys):
-            signatures = np.frombuffer(b"".join(rows["signature"]), np.uint8).reshape(len(rows), -1)
-            group, ids = rows["group"].to_numpy(), rows["doc_id"].to_numpy()
-            found = []
-            for left, right in _pairs(starts, np.diff([*starts, len(rows)])):
-                apart = group[left] != group[right]
-                found.append(surviving(signatures, left[apart], right[apart], bounds))
-            if found:
-                left, right, matches = map(np.concatenate, zip(*found, strict=True))
-                if similarity and len(left):
-                    sets = rows["shingles"].tolist()
-                    sizes, matches = np.array([len(x) for x in sets]), _shared(left, right, sets)
-                    alike = matches * 100 >= (sizes[left] + sizes[right] - matches) * round(similarity * 100)
-                    left, right, matches = left[alike], right[alike], matches[alike]
-                kept = _forest(left, right, matches, len(rows))
-                a, b = ids[left[kept]], ids[right[kept]]
-                yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+            ids = rows["doc_id"].to_numpy()
+            left, right = linked_rows(rows, starts, bounds, similarity)
+            a, b = ids[left], ids[right]
+            yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
     spread = dealt.drop("members", "own", "other").repartition(*keys)
     return spread.sortWithinPartitions(*keys, "doc_id").mapInPandas(run, "a long, b long").distinct()

@@ -1,6 +1,9 @@
 """Line, near-duplicate and passage de-duplication against brute force."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 
 from basketcast.llm import lines, neardup, passages
 from tests.llm.conftest import LETTERS, made_up_rows, words
@@ -61,6 +64,21 @@ def test_large_buckets_are_cut_without_losing_groups(spark, monkeypatch):
     assert {r.component_id for r in neardup.near_duplicates(docs).collect()} == {5}
 
 
+def test_many_near_copies_are_linked_in_little_memory():
+    rng = np.random.default_rng(5)
+    places = np.tile(rng.integers(0, 256, neardup.BANDS * neardup.ROWS, dtype=np.uint8), (2_500, 1))
+    places[np.arange(2_500), rng.integers(0, places.shape[1], 2_500)] += 1
+    rows = pd.DataFrame({"signature": [x.tobytes() for x in places], "group": np.arange(2_500)})
+    rows["shingles"] = [np.array([*range(50), 100 + i]) for i in range(2_500)]
+    for similarity in (None, 0.8):
+        tracemalloc.start()
+        left, right = neardup.linked_rows(rows, np.array([0]), neardup.least_matches(0.8), similarity)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(left) == 2_499 and set(left) | set(right) == set(range(2_500))
+        assert peak < 150e6  # all 3.1 million pairs at once take over 400 MB
+
+
 def test_shared_passages_match_all_windows(odd_docs):
     first, expected = {}, set()
     for doc_id, text, *_ in made_up_rows():
