@@ -48,30 +48,30 @@ def best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
 def _drain(source: int, fill: np.ndarray, owner: np.ndarray, length: np.ndarray, size: int) -> bool:
     """Move what fits from one sequence to those at least as full; True if anything moved."""
     moved = False
+    bins = np.arange(len(fill))
     while fill[source]:
+        # What leaves this sequence: one piece, or any two together. Of equal lengths two are enough.
         mine = np.flatnonzero(owner == source)
-        room = np.where((fill >= fill[source]) & (fill < size), size - fill, -1)
-        room[source] = -1
-        best, swap = 0, None
-        # What leaves this sequence: one piece, or two together.
-        leaving = [(int(length[i]), (i,)) for i in mine]
-        longest = mine[np.argsort(-length[mine], kind="stable")][:12]
-        leaving += [(int(length[i] + length[j]), (i, j)) for n, i in enumerate(longest) for j in longest[n + 1 :]]
-        for out, parts in leaving:
-            target = int(np.argmin(np.where(room >= out, room, size + 1)))
-            if room[target] >= out and out > best:
-                best, swap = out, (parts, None, target)
-            gain = out - length  # the other sequence grows by this much if it gives that piece back
-            gain = np.where((gain > 0) & (gain <= room[owner]), gain, 0)
-            back = int(np.argmax(gain))
-            if gain[back] > best:
-                best, swap = int(gain[back]), (parts, back, int(owner[back]))
-        if swap is None:
+        mine = mine[np.argsort(length[mine], kind="stable")]
+        mine = mine[np.concatenate([[True, True], length[mine[2:]] != length[mine[:-2]]])[: len(mine)]]
+        one, two = np.triu_indices(len(mine), 1)
+        sums = np.concatenate([length[mine], length[mine[one]] + length[mine[two]]])
+        leaving, which = np.unique(sums, return_index=True)
+        # What comes back: nothing, or one piece of the other sequence, which grows by the difference.
+        room = np.where((fill >= fill[source]) & (fill < size), size - fill, 0)
+        room[source] = 0
+        back, host = np.concatenate([np.zeros_like(fill), length]), np.concatenate([bins, owner])
+        fitting = np.searchsorted(leaving, back + room[host], side="right") - 1
+        gain = np.where(fitting >= 0, leaving[fitting] - back, 0)
+        best = int(gain.max())
+        if best <= 0:
             break
-        parts, back, target = swap
-        owner[list(parts)] = target
-        if back is not None:
-            owner[back] = source
+        ties = np.flatnonzero(gain == best)
+        at = int(ties[np.argmin(room[host[ties]])])
+        target, pick = int(host[at]), int(which[fitting[at]]) - len(mine)
+        owner[[mine[pick]] if pick < 0 else [mine[one[pick]], mine[two[pick]]]] = target
+        if at >= len(bins):
+            owner[at - len(bins)] = source
         fill[target] += best
         fill[source] -= best
         moved = True

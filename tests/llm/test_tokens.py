@@ -45,6 +45,14 @@ def test_local_search_empties_a_sequence():
     assert all(lengths[bin_].sum() <= 10 for bin_ in better) and len(better) == 3
 
 
+def test_any_two_pieces_of_a_long_sequence_can_be_exchanged():
+    # Only 2 and 3, the shortest pieces of the first sequence, given for the 4 fill the other one.
+    lengths = np.array([*range(20, 46, 2), 3, 2, 496, 4])
+    better = packing.improve([list(range(15)), [15, 16]], lengths, 501)
+    assert sorted(i for bin_ in better for i in bin_) == list(range(17))
+    assert sorted(int(lengths[bin_].sum()) for bin_ in better) == [420, 501]
+
+
 def test_totals_follow_inserts_revisions_and_deletes(spark, scratch, tokenizer_dir):
     path = f"{tokenizer_dir}/word_bpe_49k.json"
     rows = lambda *x: spark.createDataFrame(x, "doc_id long, text string, source string, lang string")
