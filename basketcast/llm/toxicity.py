@@ -27,7 +27,7 @@ DECAY = 0.7
 SPAN = 8
 LANDMARKS = 300
 SAMPLE_DOCUMENTS = 2_000
-EXCERPT_CHARS = 6_000
+SAMPLE_CHARS = 12_000_000
 TABLE_WORDS = 400_000
 CHUNK_WORDS = 20_000
 CHUNK_TEXTS = 200
@@ -189,19 +189,21 @@ def learn(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS, excerpt: int = EXCERPT_CHARS
+    docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARS
 ) -> Model:
     """A model from ``docs`` joined with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    Per label it reads at most ``documents`` documents, chosen by a hash of ``doc_id``, and their
-    first ``excerpt`` characters: that bounds what reaches the driver. Rows with a null text or
-    label teach nothing.
+    Per label it reads whole documents in the order of a hash of ``doc_id``, at most ``documents``
+    and none after ``characters`` characters are reached: that bounds what reaches the driver. Rows
+    with a null text or label teach nothing.
     """
     marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.where("text is not null").select("doc_id").join(marked, "doc_id")
-    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
-    sample = docs.select("doc_id", F.left("text", F.lit(excerpt)).alias("text")).join(F.broadcast(chosen), "doc_id")
+    chosen = docs.where("text is not null").select("doc_id", F.length("text").alias("size")).join(marked, "doc_id")
+    read = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    chosen = chosen.withColumns({"place": F.row_number().over(order), "read": read})
+    chosen = chosen.where((F.col("place") <= documents) & (F.col("read") < characters)).select("doc_id", "toxic")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = sample.toPandas().dropna().sort_values(["doc_id", "text"])
     return learn(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
 

@@ -62,6 +62,15 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert plain > 0 and stretched > 0 > model.word_scores(["water"])[0]
 
 
+def test_toxicity_is_learned_from_whole_documents(spark):
+    # Texts and the insult are made up for this test; the insult comes after 7,000 characters.
+    calm = "the boat lies in the harbour. " * 240
+    rows = [(i, calm + ("you are a blorptag. " if i % 2 else "you are a sailor. "), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.drop("toxic"), docs.drop("text"))
+    assert toxicity.score(docs, model).where("(toxicity > 0.5) != (toxic = 1)").count() == 0
+
+
 def test_toxicity_without_labels_finds_nothing(odd_docs):
     model = toxicity.train(odd_docs, odd_docs.select("doc_id", F.lit(None).cast("int").alias("toxic")))
     assert toxicity.score(odd_docs, model).where("toxicity > 0.1 or toxicity is null").count() == 0
