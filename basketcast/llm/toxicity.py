@@ -33,7 +33,8 @@ CHUNK_WORDS = 20_000
 CHUNK_TEXTS = 200
 THRESHOLD = 0.7
 
-LETTERS = 28  # 1 to 26 are a to z, 27 any other letter, 0 what no triple may use
+OTHERS = 10  # codes that the letters outside a to z share
+LETTERS = 27 + OTHERS  # 1 to 26 are a to z, then the others, 0 what no triple may use
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 SENTENCE = re.compile(r"[.!?\n]+\s")
 SPACED = re.compile(r"(?: \w){3,}(?= )")
@@ -49,7 +50,7 @@ def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Letter codes of all words in a row, each followed by SPAN zeros, and where the words begin."""
     kept = ["".join(filter(str.isalpha, word.translate(LOOKALIKES))) for word in words]
     codes = np.frombuffer(("\0" * SPAN).join([*kept, ""]).encode("utf-32-le"), dtype="<u4").astype(np.int64)
-    codes = np.where((codes >= 97) & (codes <= 122), codes - 96, np.where(codes == 0, 0, 27))
+    codes = np.where((codes >= 97) & (codes <= 122), codes - 96, np.where(codes == 0, 0, 27 + codes % OTHERS))
     return codes, np.cumsum([0, *(len(word) + SPAN for word in kept)])[:-1]
 
 

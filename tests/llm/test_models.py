@@ -71,6 +71,12 @@ def test_toxicity_is_learned_from_whole_documents(spark):
     assert toxicity.score(docs, model).where("(toxicity > 0.5) != (toxic = 1)").count() == 0
 
 
+def test_words_in_other_scripts_are_told_apart():
+    for one, other in (("глупец", "погода"), ("βλάκας", "θάλασσ")):
+        a, b = toxicity.triples([one, other])
+        assert a @ b < 0.5 < a @ a
+
+
 def test_toxicity_without_labels_finds_nothing(odd_docs):
     model = toxicity.train(odd_docs, odd_docs.select("doc_id", F.lit(None).cast("int").alias("toxic")))
     assert toxicity.score(odd_docs, model).where("toxicity > 0.1 or toxicity is null").count() == 0
