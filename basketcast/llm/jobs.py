@@ -1,6 +1,6 @@
 """The operators applied to a folder of tables: each job takes ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``labels`` and ``embeddings`` as Parquet. Tokenizer files are
+``data_dir`` holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet. Tokenizer files are
 read from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcast.llm import language, lines, neardup, packing, passages, tokens, topk, toxicity
+from basketcast.llm import language, leaks, lexical, lines, neardup, packing, passages, tokens, topk, toxicity
 from basketcast.llm.rollup import TokenLedger
 from basketcast.sources.tables import new_location
 
@@ -94,3 +94,21 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = TokenLedger(spark, new_location(spark, "token_ledger"))
     ledger.apply(0, _table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"), "word_bpe_49k")
     return ledger.totals()
+
+
+def find_leaked_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in how many."""
+    found = leaks.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("leaked_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("leaked_items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
