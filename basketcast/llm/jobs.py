@@ -41,14 +41,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksums of every document's SentencePiece ids and of the text they decode to."""
-    model = _tokenizer("piece_bpe_32k.model")
-    decoded = tokens.decode(tokens.encode(_table(spark, data_dir, "documents"), model), model)
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    return tokens.round_trip(_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

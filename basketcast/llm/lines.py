@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketcast.llm.names import free_names
 from basketcast.sources.tables import write_and_reload
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -147,20 +148,21 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
 
     routed = probes.mapInPandas(route, "doc_id long, high long, low long, shard long, answered boolean, later boolean")
     held = repeated.where(F.col("copies") < common_from).withColumn("shard", F.pmod("high", F.lit(shards)))
+    of_document, dropped_keys, line_keys = free_names(docs, "of_document", "dropped_keys", "line_keys")
     dropped = (
         routed.groupBy("shard")
         .cogroup(held.groupBy("shard"))
         .applyInPandas(probe, "doc_id long, high long")
-        .groupBy(F.col("doc_id").alias("of_document"))
-        .agg(F.collect_set("high").alias("dropped_keys"))
+        .groupBy(F.col("doc_id").alias(of_document))
+        .agg(F.collect_set("high").alias(dropped_keys))
     )
-    joined = docs.join(dropped, F.col("doc_id") == F.col("of_document"), "left").drop("of_document")
-    joined = joined.withColumn("line_keys", F.when(F.col("dropped_keys").isNotNull(), _keys(F.col("text"), min_chars)))
+    joined = docs.join(dropped, F.col("doc_id") == F.col(of_document), "left").drop(of_document)
+    joined = joined.withColumn(line_keys, F.when(F.col(dropped_keys).isNotNull(), _keys(F.col("text"), min_chars)))
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, lines, gone = [], [], []
-            columns = [batch.column(c) for c in ("text", "line_keys", "dropped_keys")]
+            columns = [batch.column(c) for c in ("text", line_keys, dropped_keys)]
             for text, keys, drop in zip(*columns, strict=True):
                 text = text.as_py() or ""
                 lines.append(text.count("\n") + 1)
@@ -170,7 +172,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
                     gone[-1] = int(out.sum())
                     text = "\n".join(x for x, o in zip(text.split("\n"), out.tolist(), strict=True) if not o)
                 texts.append(text)
-            batch = batch.drop_columns(["line_keys", "dropped_keys"])
+            batch = batch.drop_columns([line_keys, dropped_keys])
             at = batch.schema.get_field_index("text")
             batch = batch.set_column(at, "text", pa.array(texts, pa.string()))
             yield batch.append_column("n_lines", pa.array(lines)).append_column("n_dropped", pa.array(gone))

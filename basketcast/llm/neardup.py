@@ -201,13 +201,16 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     return both.where(alike).select(F.col("a").alias("aid"), F.col("b").alias("neighbor"))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, words: int = 5, similarity: float = 0.8, among: DataFrame | None = None
+) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every document.
 
     Two documents are linked if the Jaccard similarity of their sets of ``words``-word shingles is at
     least ``similarity`` (in whole hundredths); ``component_id`` is the smallest ``doc_id`` reachable
     over links. A null or empty text has no shingles and is linked with nothing. Rows without a
-    ``doc_id`` are left out; rows that repeat one count as documents of that id.
+    ``doc_id`` are left out; rows that repeat one count as documents of that id. With ``among``, only the
+    documents whose ``doc_id`` it holds take part.
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
 
@@ -227,7 +230,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
             yield pd.DataFrame(out, columns=["doc_id", "n_shingles", "digest", "buckets", "signature"])
 
     schema = "doc_id long, n_shingles long, digest binary, buckets array<long>, signature binary"
-    signed = write_and_reload(docs.mapInPandas(sign, schema), "signatures")
+    signed = docs.mapInPandas(sign, schema)
+    if among is not None:
+        signed = signed.join(among.select("doc_id").distinct(), "doc_id", "left_semi")
+    signed = write_and_reload(signed, "signatures")
     classes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
     classes = write_and_reload(classes, "classes")
     firsts = signed.join(classes.select("digest", F.col("first").alias("doc_id")), ["digest", "doc_id"])
@@ -244,7 +250,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
             sets = [shingle_set(table.of(text), words).view(np.int64) for text in rows["text"]]
             yield pd.DataFrame({"doc_id": rows["doc_id"], "shingles": sets})
 
-    wanted = docs.join(shared.select("doc_id").distinct(), "doc_id", "left_semi")
+    # Both sides grow with the corpus, so they meet by a shuffle at any size.
+    wanted = docs.join(shared.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
     sets = write_and_reload(wanted.mapInPandas(shingle, "doc_id long, shingles array<long>"), "shingles")
 
     bounds = least_matches(similarity)

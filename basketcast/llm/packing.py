@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,21 +108,18 @@ def pack(pieces: DataFrame, size: int, group: int = GROUP) -> DataFrame:
     dealt = pieces.withColumn("pack_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("long"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema.fields)
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "doc_id", "piece"], ignore_index=True)
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("length", "ascending"), ("doc_id", "ascending"), ("piece", "ascending")])
         lengths = rows["length"].to_numpy()
         packed = improve(best_fit(lengths, size), lengths, size)
         at = np.concatenate([np.asarray(bin_) for bin_ in packed])
         counts = [len(bin_) for bin_ in packed]
-        ends = np.cumsum(lengths[at])
+        starts = np.cumsum(lengths[at]) - lengths[at]
         first = np.repeat(np.cumsum([0, *counts[:-1]]), counts)
-        number = np.repeat(np.arange(len(packed)), counts)
-        out = rows.iloc[at].reset_index(drop=True)
-        out["sequence_id"] = number * groups + int(rows["pack_group"].iloc[0])
-        out["offset"] = ends - lengths[at] - (ends - lengths[at])[first]
-        return out
+        number = np.repeat(np.arange(len(packed)), counts) * groups + rows["pack_group"][0].as_py()
+        return rows.take(at).append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(starts - starts[first]))
 
-    short = dealt.where(F.col("length") < size).groupBy("pack_group").applyInPandas(
+    short = dealt.where(F.col("length") < size).groupBy("pack_group").applyInArrow(
         run, schema + ", sequence_id long, offset long"
     )
     whole = dealt.where(F.col("length") >= size).withColumns(
@@ -131,12 +128,6 @@ def pack(pieces: DataFrame, size: int, group: int = GROUP) -> DataFrame:
     return short.unionByName(whole).drop("pack_group")
 
 
-def fill_report(packed: DataFrame, size: int) -> DataFrame:
-    """One row: the number of sequences, of ids, and the share of places filled."""
-    sums = packed.agg(F.countDistinct("sequence_id").alias("sequences"), F.sum("length").alias("ids"))
-    return sums.withColumn("filled", F.col("ids") / (F.col("sequences") * size))
-
-
 def stored(pieces: DataFrame) -> DataFrame:
     """``pieces`` as a written table, so that texts are tokenized once."""
     return write_and_reload(pieces, "pieces")

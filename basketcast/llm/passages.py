@@ -1,10 +1,11 @@
 """Passages that several documents share, found with a sparse suffix array.
 
 A suffix is kept only where a document's word runs have a local minimum of their hashes: such places
-are chosen by content, so every copy of a passage keeps the same ones. Any passage of ``min_words``
-words has one near its start, with at least ``CORE`` words of the passage after it. Suffixes are
-sorted by the hash of those words, which brings copies together; each is then extended to the left
-and to the right, over the few words that travel with it, to the whole passage.
+are chosen by content, so every copy of a passage keeps the same ones. Each stretch of ``min_words``
+words belongs to the smallest place near its beginning, which has at least ``min_words - REACH + 1`` words
+of the stretch after it. Suffixes are dealt and sorted by the hash of those words, which brings copies
+together. Each is then extended to the left and to the right: the hashes of the stretches that belong to
+it travel with it, and neighbouring stretches with a copy join into whole passages.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketcast.llm.names import free_names
 from basketcast.llm.runs import whole_runs
 from basketcast.llm.shingles import WordHashes, rolling
 
@@ -25,64 +27,46 @@ MIN_WORDS = 50
 RUN = 8  # words per hash
 REACH = 20  # neighbouring hashes of which the smallest is kept
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+STEP = 0x9E3779B97F4A7C15
 
 
-def kept_places(words: np.ndarray) -> np.ndarray:
-    """Where a run of words has the smallest hash among ``REACH`` neighbours, the leftmost on ties."""
-    hashes = rolling(words, RUN)
-    if len(hashes) < REACH:
-        return np.empty(0, dtype=np.int64)
-    near = np.lib.stride_tricks.sliding_window_view(hashes, REACH)
-    return np.unique(near.argmin(axis=1) + np.arange(len(near)))
+class Stretches:
+    """Hashes of stretches of any length from running sums over a text's word hashes."""
 
+    def __init__(self, words: np.ndarray) -> None:
+        powers = np.cumprod(np.full(len(words), STEP, dtype=np.uint64))
+        self._back = np.cumprod(np.full(len(words), pow(STEP, -1, 2**64), dtype=np.uint64))
+        self._sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * powers, dtype=np.uint64)])
 
-def suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Kept places, a hash of the words that any passage must share after them, and the words around.
+    def at(self, starts: np.ndarray, size: int) -> np.ndarray:
+        total = (self._sums[starts + size] - self._sums[starts]) * self._back[starts]
+        total ^= total >> np.uint64(31)
+        total *= np.uint64(0xBF58476D1CE4E5B9)
+        return total ^ (total >> np.uint64(29))
 
-    Around are the ``REACH - 1`` words before the place, nearest first, and as many after the shared
-    ones, as 16-bit codes; 0 stands beyond the text.
-    """
-    core, side = min_words - REACH + 1, REACH - 1
-    places = kept_places(words)
-    places = places[places + core <= len(words)]
-    power = np.cumprod(np.full(core, 0x9E3779B97F4A7C15, dtype=np.uint64))
-    keys = (words[places[:, None] + np.arange(core)] * power).sum(axis=1, dtype=np.uint64)
-    codes = np.zeros(len(words) + 2 * side, dtype=np.uint16)
-    codes[side : len(words) + side] = np.maximum(words >> np.uint64(40) & np.uint64(0xFFFF), 1)
-    before = codes[places[:, None] + side - 1 - np.arange(side)]
-    after = codes[places[:, None] + side + core + np.arange(side)]
-    return places, keys ^ (keys >> np.uint64(32)), np.hstack([before, after])
-
-
-def copied(keys: np.ndarray, docs: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each suffix how far left the longest and the shortest copied stretch begin (-1: none), and
-    the smallest document holding the former. A stretch counts in all documents but the smallest."""
-    side = around.shape[1] // 2
-    farthest, nearest = np.full(len(keys), -1), np.full(len(keys), -1)
-    source = np.full(len(keys), -1, dtype=np.int64)
-    hashes = np.zeros((2, side + 1, len(keys)), dtype=np.uint64)
-    for half in (0, 1):
-        for n in range(side):
-            code = around[:, half * side + n].astype(np.uint64)
-            grown = (hashes[half, n] + code) * np.uint64(0xBF58476D1CE4E5B9)
-            hashes[half, n + 1] = grown ^ (grown >> np.uint64(29))
-    for left in range(side + 1):
-        inside = np.ones(len(keys), dtype=bool)
-        if left:
-            inside &= around[:, left - 1] > 0
-        if left < side:
-            inside &= around[:, 2 * side - 1 - left] > 0
-        at = np.flatnonzero(inside)
-        stretch = keys[at] + hashes[0, left, at] * np.uint64(3) + hashes[1, side - left, at] * np.uint64(5)
-        order = np.lexsort((docs[at], stretch))
-        at, stretch = at[order], stretch[order]
-        new = np.concatenate([[True], stretch[1:] != stretch[:-1]])[: len(at)]
-        first = docs[at][np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))] if len(at) else docs[:0]
-        later = first < docs[at]
-        hit = at[later]
-        nearest[hit] = np.where(nearest[hit] < 0, left, nearest[hit])
-        farthest[hit], source[hit] = left, first[later]
-    return farthest, nearest, source
+
+def suffixes(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each kept suffix a hash of its first words, the first stretch that belongs to it and how many
+    do; then the hashes of all stretches in order. The leftmost of equal run hashes is the smallest."""
+    count = len(words) - min_words + 1
+    if count < 1:
+        return (np.empty(0, dtype=np.uint64), *(np.empty(0, dtype=np.int64),) * 2, np.empty(0, dtype=np.uint64))
+    near = np.lib.stride_tricks.sliding_window_view(rolling(words, RUN), REACH)[:count]
+    places = near.argmin(axis=1) + np.arange(count)
+    first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+    stretches = Stretches(words)
+    keys = stretches.at(places[first], min_words - REACH + 1)
+    return keys, first, np.diff([*first, count]), stretches.at(np.arange(count), min_words)
+
+
+def first_holders(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For each stretch the smallest document that holds it."""
+    order = np.lexsort((docs, hashes))
+    ordered = hashes[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(order)]
+    found = np.empty_like(docs)
+    found[order] = docs[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return found
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -98,19 +82,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordHashes()
-        for batch in batches:
-            rows = [suffixes(table.of(text), min_words) for text in batch.column(1).to_pylist()]
-            if not rows:
-                continue
-            places, keys, around = (np.concatenate(part) for part in zip(*rows, strict=True))
-            ids = np.repeat(batch.column(0).to_numpy(), [len(row[0]) for row in rows])
-            width = around.shape[1] * 2
-            ends = np.arange(len(ids) + 1, dtype=np.int32) * width
-            packed = pa.Array.from_buffers(
-                pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(around))]
-            )
-            columns = [pa.array(keys.view(np.int64)), pa.array(ids), pa.array(places.astype(np.int32)), packed]
-            yield pa.record_batch(columns, ["key", "doc_id", "place", "around"])
+        for whole in batches:
+            for at in range(0, len(whole), 1_000):
+                batch = whole.slice(at, 1_000)
+                rows = [suffixes(table.of(text), min_words) for text in batch.column(1).to_pylist()]
+                keys, starts, sizes, hashes = (np.concatenate(part) for part in zip(*rows, strict=True))
+                ids = np.repeat(batch.column(0).to_numpy(), [len(row[0]) for row in rows])
+                ends = np.concatenate([[0], np.cumsum(sizes * 8)]).astype(np.int32)
+                held = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends), pa.py_buffer(hashes)])
+                columns = [pa.array(keys.view(np.int64)), pa.array(ids), pa.array(starts.astype(np.int32)), held]
+                yield pa.record_batch(columns, ["key", "doc_id", "start", "stretches"])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in whole_runs(batches, ["key"]):
@@ -118,15 +99,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
             rows = rows[np.repeat(sizes > 1, sizes)]
             if not len(rows):
                 continue
-            around = np.frombuffer(b"".join(rows["around"]), np.uint16).reshape(len(rows), -1)
-            keys, ids = rows["key"].to_numpy().view(np.uint64), rows["doc_id"].to_numpy()
-            farthest, nearest, source = copied(keys, ids, around)
-            hit, place = farthest >= 0, rows["place"].to_numpy()
-            found = {"doc_id": ids, "start": place - farthest, "end": place - nearest + min_words, "copy_of": source}
-            yield pd.DataFrame(found)[hit]
+            hashes = np.frombuffer(b"".join(rows["stretches"]), np.uint64)
+            counts = rows["stretches"].map(len).to_numpy() // 8
+            row = np.repeat(np.arange(len(rows)), counts)
+            start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts) + rows["start"].to_numpy()[row]
+            docs = rows["doc_id"].to_numpy()[row]
+            source = first_holders(hashes, docs)
+            hit = np.flatnonzero(source < docs)
+            # Neighbouring stretches of one suffix leave as one row.
+            opens = np.ones(len(hit), dtype=bool)
+            opens[1:] = (row[hit[1:]] != row[hit[:-1]]) | (np.diff(hit) > 1)
+            first, last = hit[opens], hit[np.append(opens[1:], True)[: len(hit)]]
+            found = {"doc_id": docs[first], "start": start[first], "end": start[last] + min_words}
+            yield pd.DataFrame(found | {"copy_of": source[first]})
 
     kept = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    kept = kept.mapInArrow(keep, "key long, doc_id long, place int, around binary")
+    kept = kept.mapInArrow(keep, "key long, doc_id long, start int, stretches binary")
     found = kept.repartition("key").sortWithinPartitions("key").mapInPandas(
         compare, "doc_id long, start long, end long, copy_of long"
     )
@@ -141,17 +129,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """``docs`` with the ``passages`` taken out of ``text``; every row and other column stays."""
-    spans = passages.groupBy(F.col("doc_id").alias("of_document")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "words"))).alias("cut_spans")
+    """``docs`` with the ``passages`` taken out of ``text``; every row and other column stays.
+
+    Null and empty texts stay as they are. Rows that repeat a ``doc_id`` lose the same words.
+    """
+    of_document, cut_spans = free_names(docs, "of_document", "cut_spans")
+    spans = passages.groupBy(F.col("doc_id").alias(of_document)).agg(
+        F.sort_array(F.collect_list(F.struct("start", "words"))).alias(cut_spans)
     )
-    joined = docs.join(spans, F.col("doc_id") == F.col("of_document"), "left").drop("of_document")
+    # Both sides grow with the corpus, so they meet by a shuffle at any size.
+    joined = docs.join(spans.hint("merge"), F.col("doc_id") == F.col(of_document), "left").drop(of_document)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             texts = batch.column(at).to_pylist()
-            for i, spans in enumerate(batch.column("cut_spans").to_pylist()):
+            for i, spans in enumerate(batch.column(cut_spans).to_pylist()):
                 if spans and texts[i]:
                     data = texts[i].encode()
                     words = [match.span() for match in WORD.finditer(data)]
@@ -162,6 +155,6 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                             parts.append(data[left : words[span["start"]][0]])
                             left = words[span["start"] + span["words"] - 1][1]
                     texts[i] = b"".join([*parts, data[left:]]).decode()
-            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["cut_spans"])
+            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns([cut_spans])
 
     return joined.mapInArrow(cut, docs.schema)

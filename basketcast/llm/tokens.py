@@ -2,14 +2,15 @@
 
 Both tokenizer families used here never build a token across certain white space, so a text's ids
 are its words' ids in order. Each Python worker keeps a table of the distinct words it has met, segments a
-new word once, and joins the ids back by position. The table is emptied when it reaches
-``TABLE_WORDS`` entries, so memory stays bounded whatever the vocabulary; words over
-``LONG_WORD`` characters are segmented each time instead of kept.
+new word once, and joins the ids back by position. The table is emptied when it takes about
+``TABLE_BYTES``, so memory stays bounded whatever the vocabulary; words over ``LONG_WORD`` characters
+are segmented each time instead of kept.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 import os
 import re
 import struct
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-TABLE_WORDS = 900_000
+TABLE_BYTES = 80_000_000
 LONG_WORD = 64
 
 # Latin letters, then ASCII punctuation without the apostrophe that contractions hold.
@@ -33,14 +34,18 @@ MARK = "▁"  # SentencePiece writes a space as this character
 class WordTable(dict):
     """Word to ids, as little-endian unsigned 32-bit integers; segments a missing word on lookup."""
 
+    held = 0
+
     def __missing__(self, word: str) -> bytes:
         ids = self.segment(word)
         return self.keep(word, struct.pack(f"<{len(ids)}I", *ids))
 
     def keep(self, word: str, ids: bytes) -> bytes:
         if len(word) <= LONG_WORD:
-            if len(self) >= TABLE_WORDS:
+            self.held += 170 + len(word) + len(ids)  # the two objects and their place in the table
+            if self.held > TABLE_BYTES:
                 self.clear()
+                self.held = 0
             self[word] = ids
         return ids
 
@@ -55,7 +60,8 @@ class BpeWords(WordTable):
     """A byte-level ``tokenizers`` file that lower-cases, drops white space and never joins letters to punctuation.
 
     Words end at spaces and newlines. A plain word's ids are those of its lower-case letters and
-    those of the punctuation after them, so its written variants are segmented once.
+    those of the punctuation after them, so its written variants are segmented once. That leaves out
+    words that lower-casing makes longer, as it does with a dotted capital I.
     """
 
     def __init__(self, path: str) -> None:
@@ -69,7 +75,7 @@ class BpeWords(WordTable):
 
     def __missing__(self, word: str) -> bytes:
         plain = LETTERS_THEN_MARKS.fullmatch(word)
-        if plain and (plain[2] or plain[1] != plain[1].lower()):
+        if plain and (plain[2] or plain[1] != plain[1].lower()) and len(plain[1]) == len(plain[1].lower()):
             ids = self[plain[1].lower()] + (self[plain[2]] if plain[2] else b"")
             return self.keep(word, ids)
         return super().__missing__(word)
@@ -147,7 +153,10 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` with ``tokens``, the number of ids of each text, in place of ``text``."""
+    """``docs`` with ``tokens``, the number of ids of each text, in place of ``text``.
+
+    Null and empty texts have none; every row stays, repeated ones too.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer)
@@ -160,7 +169,10 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """``(doc_id, ids, text)``: the SentencePiece library's text for each row's ids."""
+    """``(doc_id, ids, text)``: the SentencePiece library's text for each row's ids.
+
+    Rows without ids have an empty text; every row stays, repeated ones too.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = word_table(tokenizer).processor
@@ -171,6 +183,31 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
 
+def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: checksums of each text's SentencePiece ids,
+    written as decimals with commas between, and of the text that they decode to.
+
+    Both steps happen in one task, so neither ids nor texts leave it. A null or empty text has no ids and
+    decodes to an empty one; every row stays, repeated ones too.
+    """
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table(tokenizer)
+        for batch in batches:
+            rows = []
+            for text in batch.column(1):
+                ids = np.frombuffer(table.encode(text.as_py()), dtype="<u4").tolist()
+                decoded = table.processor.decode(ids) if ids else ""
+                rows.append((len(ids), digest(",".join(map(str, ids))), digest(decoded)))
+            columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
+            yield pa.record_batch([batch.column(0), *columns], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    types = [pa.int64(), pa.string(), pa.string()]
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
 def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """Each document's ids and a closing ``end_id``, cut into pieces of at most ``size`` ids.
 

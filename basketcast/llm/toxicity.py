@@ -2,9 +2,10 @@
 
 Two words are alike by the letter triples they share in order, gaps allowed and each triple weighted
 by ``DECAY`` to the power of its span, so an insult with letters inserted or stretched stays close to
-itself. The machine works on the kernel's values at a few hundred landmark words (Nyström). Since the
-kernel is an inner product over triples, the trained machine folds into one weight per triple, and
-scoring a word costs no more than reading its triples.
+itself. Triples that span more than ``SPAN`` letters weigh little and are left out. The machine works on
+the kernel's values at a few hundred landmark words (Nyström). Since the kernel is an inner product over
+triples, the trained machine folds into one weight per triple, and scoring a word costs no more than
+reading its triples.
 
 Labels mark documents while insults sit in single sentences. Training therefore picks, in every toxic
 document, the sentence whose worst word scores highest, learns from those against the worst sentences
@@ -28,7 +29,7 @@ SPAN = 8
 LANDMARKS = 300
 SAMPLE_DOCUMENTS = 2_000
 SAMPLE_CHARS = 12_000_000
-TABLE_WORDS = 400_000
+TABLE_WORDS = 250_000
 CHUNK_WORDS = 20_000
 CHUNK_TEXTS = 200
 THRESHOLD = 0.7
@@ -199,11 +200,16 @@ def train(
     with a null text or label teach nothing.
     """
     marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = F.xxhash64("doc_id")
     chosen = docs.where("text is not null").select("doc_id", F.length("text").alias("size")).join(marked, "doc_id")
+    # Of a label with many documents only those with low hashes are ranked: four times as many as are wanted.
+    for toxic, count in chosen.groupBy("toxic").count().collect():
+        if count > 4 * documents:
+            chosen = chosen.where((F.col("toxic") != toxic) | (drawn < int(4 * documents / count * 2**64) - 2**63))
+    order = Window.partitionBy("toxic").orderBy(drawn, "doc_id")
+    chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
     read = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    chosen = chosen.withColumns({"place": F.row_number().over(order), "read": read})
-    chosen = chosen.where((F.col("place") <= documents) & (F.col("read") < characters)).select("doc_id", "toxic")
+    chosen = chosen.withColumn("read", read).where(F.col("read") < characters).select("doc_id", "toxic")
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = sample.toPandas().dropna().sort_values(["doc_id", "text"])
     return learn(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
