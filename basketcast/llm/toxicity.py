@@ -17,7 +17,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -179,7 +179,7 @@ def learn(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
             examples.update((i, int(y)) for i in (worst if y else worst[:3]))
         words, y = np.array(list(examples)).T
         new = [i for i in dict.fromkeys(words.tolist()) if i not in kernel]
-        for part in (new[k : k + 500] for k in range(0, len(new), 500)):
+        for part in (new[k : k + 100] for k in range(0, len(new), 100)):
             kernel.update(zip(part, triples([vocabulary[i] for i in part]) @ chosen.T, strict=True))
         x = np.column_stack([np.array([kernel[i] for i in words]) @ half, np.ones(len(words))])
         plane = _fit_plane(x, np.where(y == 1, 1.0, -1.0), np.sqrt(np.array(list(examples.values()), dtype=float)))
@@ -196,7 +196,7 @@ def train(
     """A model from ``docs`` joined with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     Per label it reads whole documents in the order of a hash of ``doc_id``, at most ``documents``
-    and none after ``characters`` characters are reached: that bounds what reaches the driver. Rows
+    and none after ``characters`` characters are reached: that bounds what the learning task holds. Rows
     with a null text or label teach nothing.
     """
     marked = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -210,9 +210,19 @@ def train(
     chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= documents)
     read = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     chosen = chosen.withColumn("read", read).where(F.col("read") < characters).select("doc_id", "toxic")
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = sample.toPandas().dropna().sort_values(["doc_id", "text"])
-    return learn(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame(columns=["doc_id", "text", "toxic"]), *batches]).sort_values(["doc_id", "text"])
+        model = learn(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
+        yield pd.DataFrame([asdict(model)])
+
+    # The sample is bounded, so one task can learn from it; only the model reaches the driver.
+    schema = "weights array<double>, bias double, slopes array<double>, shift double"
+    fitted = sample.repartition(1).mapInPandas(fit, schema).first()
+    if fitted is None:
+        return learn([], [])
+    return Model(np.array(fitted.weights), fitted.bias, tuple(fitted.slopes), fitted.shift)
 
 
 def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
