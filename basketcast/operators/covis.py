@@ -143,6 +143,14 @@ def time_weighted_matrices(
     return top_neighbors(accumulate(click_edges.unionByName(other_edges)), k)
 
 
+def _window_edges(sessions: DataFrame, window: int, alpha: float) -> DataFrame:
+    ordered = sessions.select(time_ordered().alias("o"))
+    pairs = _explode_pairs(ordered, window_pairs(F.col("o"), window))
+    kind = route_pair(F.col("a.type"), F.col("b.type"))
+    weight = exp_decay(time_gap(F.col("a.ts"), F.col("b.ts")), alpha)
+    return emit_edges(pairs, kind, weight)
+
+
 def windowed_matrices(
     sessions: DataFrame, window: int = 3, alpha: float = DEFAULT_ALPHA, k: int = DEFAULT_K
 ) -> DataFrame:
@@ -150,8 +158,11 @@ def windowed_matrices(
 
     Pair weight ``exp(-alpha * max(1, dt))``; edges whose weight underflows to 0 stay.
     """
-    ordered = sessions.select(time_ordered().alias("o"))
-    pairs = _explode_pairs(ordered, window_pairs(F.col("o"), window))
-    kind = route_pair(F.col("a.type"), F.col("b.type"))
-    weight = exp_decay(time_gap(F.col("a.ts"), F.col("b.ts")), alpha)
-    return top_neighbors(accumulate(emit_edges(pairs, kind, weight)), k)
+    return top_neighbors(accumulate(_window_edges(sessions, window, alpha)), k)
+
+
+def window_edge_sums(sessions: DataFrame, window: int = 3, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """The edges of :func:`windowed_matrices` before the cut to ``k`` neighbours, with the number of
+    ``pairs`` behind each: sums to which sessions can be added and from which they can be taken."""
+    edges = _window_edges(sessions, window, alpha).groupBy("kind", "aid", "neighbor")
+    return edges.agg(F.sum("w").alias("weight"), F.count(F.lit(1)).alias("pairs"))

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast.operators import covis as cv
@@ -140,12 +140,16 @@ def log_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_and_reload(feats, "log_features")
 
 
+SAME_VALUE = 1e-12
+
+
 def profile_features(features: DataFrame, columns: tuple[str, ...] = ft.BASE_FEATURES) -> DataFrame:
     """``(feature, rows, zeros, min_value, max_value, mean_value, distinct_values)`` per column.
 
     One pass: the columns are unpivoted into ``(feature, value)`` rows and aggregated per feature;
     distinct values are counted through a ``(feature, value)`` pre-aggregation so no single task
-    holds a set of values.
+    holds a set of values. A value that exceeds the next smaller one by at most ``SAME_VALUE`` of it
+    counts as the same: sums differ that much with the order of their terms.
     """
     long = features.select(
         F.explode(
@@ -153,13 +157,21 @@ def profile_features(features: DataFrame, columns: tuple[str, ...] = ft.BASE_FEA
         ).alias("f")
     ).select("f.feature", "f.value")
     per_value = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c"))
-    return per_value.groupBy("feature").agg(
+    # Values are compared within buckets of equal single-precision rounding. One near a bucket's upper
+    # edge is also put into the next bucket, where it is compared with but not counted.
+    reach = F.col("value") + F.abs("value") * SAME_VALUE
+    buckets = F.array_distinct(F.array(F.col("value").cast("float"), reach.cast("float")))
+    placed = per_value.select("feature", "value", "c", reach.alias("reach"), F.posexplode_outer(buckets).alias("copy", "bucket"))
+    below = F.lag("reach").over(Window.partitionBy("feature", "bucket").orderBy("value"))
+    new = F.col("value").isNotNull() & F.coalesce(F.col("value") > below, F.lit(True))
+    counted = placed.withColumn("new", new).where("copy = 0")
+    return counted.groupBy("feature").agg(
         F.sum("c").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value") == 0, F.col("c"))), F.lit(0)).cast("bigint").alias("zeros"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
         (F.sum(F.col("value") * F.col("c")) / F.sum("c")).alias("mean_value"),
-        F.count("value").alias("distinct_values"),
+        F.count_if("new").alias("distinct_values"),
     )
 
 

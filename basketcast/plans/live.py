@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from basketcast.functions.columns import parse_item_id, utc_day
 from basketcast.operators import covis as cv
 from basketcast.operators import popularity as pop
-from basketcast.plans.stored import stored_matrix
+from basketcast.operators.features import base_features, histories_from_log
+from basketcast.operators.ranking import load_rankers, predict, rank_predictions
+from basketcast.plans.candidates import generate_candidates
+from basketcast.plans.stored import MATRIX_CONF, stored_matrix
 from basketcast.sources.logs import load_log
+from basketcast.sources.stored import click_matrix
 from basketcast.sources.tables import (
     committed_batches,
     latest_per_key,
@@ -20,7 +24,7 @@ from basketcast.sources.tables import (
     read_batches,
     write_and_reload,
 )
-from basketcast.streaming import live
+from basketcast.streaming import closing, live
 from basketcast.streaming.feed import read_feed, read_feed_table, valid_events
 
 
@@ -88,6 +92,37 @@ def live_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(read_batches(spark, f"{root}/recommendations", live.RECS_SCHEMA), ["session"])
 
 
+def live_session_close(spark: SparkSession, data_dir: str, gap_seconds: int = closing.DAY) -> DataFrame:
+    """One row per live session for which no event arrived for a day, with its final events; rows that came
+    later are in a table beside it."""
+    root = new_location(spark, "live_closed_sessions")
+    live.run_to_end(lambda: closing.close_sessions(_feed(spark, data_dir), root, f"{root}/_checkpoint", gap_seconds))
+    return read_batches(spark, f"{root}/closed", closing.CLOSED_SCHEMA).drop("batch_id")
+
+
+def live_ranked_recommendations(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
+    """Twenty items per live session and event type, ranked by saved models as the sessions change.
+
+    ``model_root`` is a folder of rankers saved earlier, one subfolder per event type. Without it they are
+    trained and saved first; the stream itself only loads them.
+    """
+    from basketcast.plans.ranking import model_folder, train_rankers
+
+    model_root = model_root or model_folder(train_rankers(spark, data_dir))
+    root = new_location(spark, "live_rankings")
+    matrix = write_and_reload(stored_matrix(spark, data_dir), "live_rankings_matrix")
+    popular = pop.literal_list(pop.top_popular(pop.item_popularity(load_log(spark, data_dir, "train_sessions")), 50))
+    models = load_rankers(model_root)
+
+    def rank(sessions: DataFrame) -> DataFrame:
+        pool = write_and_reload(generate_candidates(sessions, matrix, popular), "live_rankings_candidates")
+        features = base_features(pool, histories_from_log(sessions), click_matrix(matrix))
+        return rank_predictions(predict(features, models))
+
+    live.run_to_end(lambda: live.maintain_rankings(_feed(spark, data_dir), root, rank))
+    return latest_per_key(read_batches(spark, f"{root}/rankings", live.RANKINGS_SCHEMA), ["session", "type"])
+
+
 def live_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running click, cart and order counts per item."""
     root = new_location(spark, "live_item_counts")
@@ -158,8 +193,13 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_cold_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live items the stored matrix does not know, with their rows and sessions."""
-    stored = spark.read.parquet(f"{data_dir}/stored_covis.parquet")
-    known = stored.select(F.explode(F.array(parse_item_id("aid"), parse_item_id("neighbor"))).alias("aid")).where(
+    if spark.conf.get(MATRIX_CONF, None):
+        stored = stored_matrix(spark, data_dir).select("aid", "neighbor")
+    else:  # an item also counts as known by an edge whose other end is no id
+        stored = spark.read.parquet(f"{data_dir}/stored_covis.parquet").select(
+            parse_item_id("aid").alias("aid"), parse_item_id("neighbor").alias("neighbor")
+        )
+    known = stored.select(F.explode(F.array("aid", "neighbor")).alias("aid")).where(
         F.col("aid").isNotNull()
     ).distinct()
     per_session = _valid_table(spark, data_dir).groupBy("aid", "session").agg(F.count(F.lit(1)).alias("c"))

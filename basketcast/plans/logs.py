@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketcast.functions.columns import is_event_type, utc_day
 from basketcast.operators import popularity as pop
 from basketcast.operators.sequences import consecutive_pairs, indexed
-from basketcast.sources.logs import flatten_events, load_log, read_sessions, distinct_sessions
+from basketcast.sources.logs import flatten_events, load_log
 from basketcast.sources.tables import Reuse, write_and_reload, write_table
 
 
@@ -39,8 +39,7 @@ def ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = []
     for split in ("train", "test"):
-        raw = read_sessions(spark, f"{data_dir}/{split}_sessions.parquet")
-        parts.append(distinct_sessions(raw).withColumn("split", F.lit(split)))
+        parts.append(load_log(spark, data_dir, f"{split}_sessions").withColumn("split", F.lit(split)))
     with Reuse() as keep:
         sessions = keep(parts[0].unionByName(parts[1]))
         write_table(

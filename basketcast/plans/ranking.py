@@ -60,7 +60,8 @@ def rank_and_format(features: DataFrame, model_root: str) -> DataFrame:
     return format_typed_lists(lists)
 
 
-def _model_root(summary: DataFrame) -> str:
+def model_folder(summary: DataFrame) -> str:
+    """The folder that holds the rankers of a :func:`train_rankers` result."""
     path = summary.select("model_path").first()["model_path"]
     return path.rsplit("/", 1)[0]
 
@@ -72,7 +73,7 @@ def ranked_submission(spark: SparkSession, data_dir: str, model_root: str | None
     ``model_root`` is a folder of rankers saved earlier, one subfolder per event type; without it
     the rankers are trained first.
     """
-    root = model_root or _model_root(train_rankers(spark, data_dir))
+    root = model_root or model_folder(train_rankers(spark, data_dir))
     with Reuse() as keep:
         features = write_and_reload(test_feature_frame(spark, data_dir, keep), "base_features_test")
     return write_submission_and_reload(rank_and_format(features, root), "ranked_submission")
@@ -124,4 +125,4 @@ def log_to_ranked_submission(spark: SparkSession, data_dir: str) -> DataFrame:
         ft.base_features(stored_candidates(spark, data_dir), ft.histories_from_log(test), stored_click_matrix(spark, data_dir)),
         "chain_test_features",
     )
-    return write_submission_and_reload(rank_and_format(test_feats, _model_root(summary)), "chain_submission")
+    return write_submission_and_reload(rank_and_format(test_feats, model_folder(summary)), "chain_submission")

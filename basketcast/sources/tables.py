@@ -190,7 +190,7 @@ def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return _committed_folders(spark, root, "batch")
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
     """The committed rows of the table at ``root`` with their ``batch_id``, in one scan: the newest
     snapshot written by :func:`compact_batches` (its rows carry the snapshot's batch id) and the
     batches after it."""

@@ -1,9 +1,12 @@
 """Stored text that is nearly, but not quite, what a job expects; all values are made up."""
 
+import numpy as np
 import pytest
 
 from basketcast.functions.columns import parse_item_id
 from basketcast.operators.graph import connected_components, weighted_pagerank
+from basketcast.operators.submission import validate
+from basketcast.plans.features import profile_features
 from basketcast.sources.stored import parse_store
 from basketcast.sources.tables import read_submission, write_submission
 
@@ -35,3 +38,19 @@ def test_one_large_component_and_unfinished_searches(spark):
         connected_components(edges, max_rounds=1)
     with pytest.raises(RuntimeError):
         weighted_pagerank(edges, max_rounds=5)
+
+
+def test_an_item_may_not_end_in_a_line_break(spark):
+    merged = spark.createDataFrame([("1_clicks", "12\n"), ("1_carts", "12"), ("1_orders", "")], "session_type string, labels string")
+    rows = {r.session_type: r.reason for r in validate(merged, spark.range(1, 2).toDF("session")).collect()}
+    assert rows == {"1_clicks": "bad_item", "1_carts": "ok", "1_orders": "ok"}
+
+
+def test_values_that_differ_by_rounding_only_count_once(spark):
+    rng = np.random.default_rng(0)
+    base = np.concatenate([rng.uniform(-5, 5, 400), 2.0 ** np.arange(-20, 20), [0.0, 16777217.0]])
+    values = np.concatenate([base, base * (1 + 4e-13), base[:50] * (1 + 1e-9)])
+    ordered = np.unique(values)
+    expected = 1 + int((ordered[1:] > ordered[:-1] + np.abs(ordered[:-1]) * 1e-12).sum())
+    found = profile_features(spark.createDataFrame([(float(x),) for x in values], "x double"), ("x",)).first()
+    assert found.distinct_values == expected < len(ordered) and found["rows"] == len(values)
