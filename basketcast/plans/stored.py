@@ -3,6 +3,8 @@ and partial submissions."""
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +95,10 @@ def merge_matrix_update(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.coalesce("w_old", F.lit(0.0)) + F.coalesce("w_new", F.lit(0.0))).alias("weight"),
     )
     trimmed = cv.top_neighbors(merged, 50)
-    path = publish_version(trimmed, spark.conf.get(MATRIX_CONF, None) or "stored_covis", ["kind"])
+    name = spark.conf.get(MATRIX_CONF, None)
+    if not name:
+        warnings.warn(f"{MATRIX_CONF} is not set: other jobs will not read the merged matrix", stacklevel=2)
+    path = publish_version(trimmed, name or "stored_covis", ["kind"])
     return spark.read.parquet(path).select("kind", "aid", "neighbor", "weight")
 
 
