@@ -3,8 +3,9 @@ with popular items, and assemble candidate pools.
 
 Scores are built from the last ``n`` clicks of each session row (array functions), pre-aggregated
 per ``(session, aid)`` without a shuffle (the frame is still partitioned by session), joined to the
-long matrix on ``aid``, and shuffled once by ``session``; the per-session sum, top-k and list
-collection then run without another exchange.
+matrix on ``aid`` (for blended scores, one row per neighbour with its kinds side by side or summed), and
+shuffled once by ``session``; the per-session sum, top-k and list collection then run without another
+exchange.
 """
 
 from __future__ import annotations
@@ -42,11 +43,15 @@ def score_blended(recent: DataFrame, covis: DataFrame, n: int = 20, hot: Column
     """``(session, candidate, score)`` = sum of ``(j / n) * kind weight * edge weight``.
 
     Computed as ``sum(j * 2 * kind weight * weight) / (2 n)`` so that integer matrices give exact
-    sums (and exact ties) whatever the partitioning. ``hot`` (a bounded array of popular items)
-    spreads the join rows of those items over several tasks.
+    sums (and exact ties) whatever the partitioning. The kinds of an edge are summed first, so a click
+    meets each neighbour once. ``hot`` (a bounded array of popular items) spreads the join rows of those
+    items over several tasks.
     """
-    joined = salted_join(recent, covis.select("kind", "aid", "neighbor", "weight"), "aid", hot, "session")
-    x = F.col("jsum") * kind_weight_x2(F.col("kind")) * F.col("weight")
+    edges = covis.groupBy("aid", "neighbor").agg(
+        F.sum(kind_weight_x2(F.col("kind")) * F.col("weight")).alias("weight")
+    )
+    joined = salted_join(recent, edges, "aid", hot, "session")
+    x = F.col("jsum") * F.col("weight")
     return (
         joined.select("session", F.col("neighbor").alias("candidate"), x.alias("x"))
         .repartition("session")
@@ -55,6 +60,35 @@ def score_blended(recent: DataFrame, covis: DataFrame, n: int = 20, hot: Column
     )
 
 
+def score_settings(
+    recent: DataFrame, covis: DataFrame, settings: list[tuple[int, float, float]], n: int = 20, hot: Column | None = None
+) -> DataFrame:
+    """``(session, setting, candidate, score)``: :func:`score_blended` for several kind weights in one join.
+
+    ``settings`` holds ``(setting, cart weight, order weight)``; clicks weigh 1. Each kind is summed on its
+    own, and the settings only weigh the three sums.
+    """
+    kinds = tuple(KIND_WEIGHT_X2)
+    edges = covis.groupBy("aid", "neighbor").agg(
+        *[F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0)).alias(kind) for kind in kinds]
+    )
+    joined = salted_join(recent, edges, "aid", hot, "session")
+    parts = joined.select(
+        "session", F.col("neighbor").alias("candidate"), *[(F.col("jsum") * F.col(kind)).alias(kind) for kind in kinds]
+    )
+    sums = parts.repartition("session").groupBy("session", "candidate").agg(*[F.sum(kind).alias(kind) for kind in kinds])
+    scored = [
+        F.struct(
+            F.lit(setting).alias("setting"),
+            ((F.col("clicks") + F.col("cart") * cart + F.col("order") * order) / float(n)).alias("score"),
+        )
+        for setting, cart, order in settings
+    ]
+    return sums.select("session", "candidate", F.explode(F.array(*scored)).alias("s")).select(
+        "session", "s.setting", "candidate", "s.score"
+    )
+
+
 def score_recent(recent: DataFrame, covis: DataFrame, hot: Column | None = None) -> DataFrame:
     """``(session, candidate, score)`` = sum of edge weights over the recent clicks."""
     joined = salted_join(recent, covis.select("aid", "neighbor", "weight"), "aid", hot, "session")
@@ -68,16 +102,16 @@ def score_recent(recent: DataFrame, covis: DataFrame, hot: Column | None = None)
     )
 
 
-def rank_scores(scores: DataFrame) -> DataFrame:
-    """Adds ``rank`` per session by score desc, ties by ascending candidate."""
-    w = Window.partitionBy("session").orderBy(F.col("score").desc(), F.col("candidate").asc())
+def rank_scores(scores: DataFrame, by: tuple[str, ...] = ("session",)) -> DataFrame:
+    """Adds ``rank`` per session (or per ``by``) by score desc, ties by ascending candidate."""
+    w = Window.partitionBy(*by).orderBy(F.col("score").desc(), F.col("candidate").asc())
     return scores.withColumn("rank", F.row_number().over(w))
 
 
-def top_items(scores: DataFrame, k: int) -> DataFrame:
-    """``(session, items)``: the ``k`` best candidates per session, best first."""
-    top = rank_scores(scores).where(F.col("rank") <= k)
-    return top.groupBy("session").agg(
+def top_items(scores: DataFrame, k: int, by: tuple[str, ...] = ("session",)) -> DataFrame:
+    """``(session, items)``: the ``k`` best candidates per session (or per ``by``), best first."""
+    top = rank_scores(scores, by).where(F.col("rank") <= k)
+    return top.groupBy(*by).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rank", "candidate"))), lambda x: x["candidate"]
         ).alias("items")

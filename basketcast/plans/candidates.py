@@ -82,8 +82,8 @@ def test_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_and_reload(pool_from_log(test, test), "test_candidates")
 
 
-def _stored_pool(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
-    sessions = load_log(spark, data_dir, log)
+def _stored_pool(spark: SparkSession, data_dir: str, log: str, keep=no_reuse) -> DataFrame:
+    sessions = keep(load_log(spark, data_dir, log))
     train = sessions if log == "train_sessions" else load_log(spark, data_dir, "train_sessions")
     return generate_candidates(
         sessions, stored_matrix(spark, data_dir), popular_items(train), skip_clickless=True
@@ -93,7 +93,8 @@ def _stored_pool(spark: SparkSession, data_dir: str, log: str) -> DataFrame:
 def stored_matrix_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates for training sessions with clicks, from the stored three-kind matrix and
     training popularity; written as a table."""
-    return write_and_reload(_stored_pool(spark, data_dir, "train_sessions"), "stored_matrix_candidates")
+    with Reuse() as keep:
+        return write_and_reload(_stored_pool(spark, data_dir, "train_sessions", keep), "stored_matrix_candidates")
 
 
 def stored_matrix_test_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

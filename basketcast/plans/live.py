@@ -24,7 +24,7 @@ from basketcast.sources.tables import (
     read_batches,
     write_and_reload,
 )
-from basketcast.streaming import closing, live
+from basketcast.streaming import closing, live, orders
 from basketcast.streaming.feed import read_feed, read_feed_table, valid_events
 
 
@@ -100,6 +100,14 @@ def live_session_close(spark: SparkSession, data_dir: str, gap_seconds: int = cl
     return read_batches(spark, f"{root}/closed", closing.CLOSED_SCHEMA).drop("batch_id")
 
 
+def live_click_to_order(spark: SparkSession, data_dir: str, span_seconds: int = orders.SPAN) -> DataFrame:
+    """Each live order with the latest click on its item in the same session, at most a day before it, and
+    the wait in seconds; clicks and orders that came over six hours late are in a table beside it."""
+    root = new_location(spark, "live_traced_orders")
+    live.run_to_end(lambda: orders.trace_orders(_feed(spark, data_dir), root, f"{root}/_checkpoint", span_seconds))
+    return orders.traced_orders(spark, root)
+
+
 def live_ranked_recommendations(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Twenty items per live session and event type, ranked by saved models as the sessions change.
 

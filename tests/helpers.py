@@ -8,9 +8,9 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from basketcast.plans import approx, candidates, features, labels, live, logs, ranking, recommend, stored
+from basketcast.plans import approx, candidates, evaluation, features, labels, live, logs, ranking, recommend, stored
 
-PLAN_MODULES = (logs, recommend, stored, candidates, features, labels, live, approx, ranking)
+PLAN_MODULES = (logs, recommend, stored, candidates, features, labels, live, approx, ranking, evaluation)
 
 
 def job(name: str):
