@@ -72,7 +72,8 @@ def triples(words: list[str]) -> np.ndarray:
         at = np.flatnonzero(first * second * third)
         triple = (first[at] * LETTERS + second[at]) * LETTERS + third[at]
         np.add.at(out.reshape(-1), owner[at] * LETTERS**3 + triple, np.float32(DECAY**b))
-    return out / _norms(codes, starts)[:, None].astype(np.float32)
+    out /= _norms(codes, starts)[:, None].astype(np.float32)
+    return out
 
 
 @dataclass
@@ -166,6 +167,8 @@ def learn(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
     common = np.argsort(-in_clean, kind="stable")[: landmarks // 3]
     spread = np.random.default_rng(0).permutation(len(vocabulary))[: landmarks // 3]
     chosen = triples([vocabulary[i] for i in dict.fromkeys([*marked, *common, *spread])])
+    used = np.flatnonzero(chosen.any(axis=0))  # triples outside the landmarks add nothing to the kernel
+    chosen = chosen[:, used]
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(float))
     kept = values > 1e-4
     half = vectors[:, kept] / np.sqrt(values[kept])  # kernel values at the landmarks to coordinates
@@ -179,11 +182,13 @@ def learn(texts: list[str], toxic: list[int], landmarks: int = LANDMARKS, rounds
             examples.update((i, int(y)) for i in (worst if y else worst[:3]))
         words, y = np.array(list(examples)).T
         new = [i for i in dict.fromkeys(words.tolist()) if i not in kernel]
-        for part in (new[k : k + 100] for k in range(0, len(new), 100)):
-            kernel.update(zip(part, triples([vocabulary[i] for i in part]) @ chosen.T, strict=True))
+        for part in (new[k : k + 100] for k in range(0, len(new), 25)):
+            kernel.update(zip(part, triples([vocabulary[i] for i in part])[:, used] @ chosen.T, strict=True))
         x = np.column_stack([np.array([kernel[i] for i in words]) @ half, np.ones(len(words))])
         plane = _fit_plane(x, np.where(y == 1, 1.0, -1.0), np.sqrt(np.array(list(examples.values()), dtype=float)))
-        model = Model((half @ plane[:-1]) @ chosen, float(plane[-1]))
+        weights = np.zeros(LETTERS**3)
+        weights[used] = (half @ plane[:-1]) @ chosen
+        model = Model(weights, float(plane[-1]))
         score = model.word_scores(vocabulary)
     found = [evidence(score[np.concatenate(parts)] if parts else np.empty(0)) for parts in ids]
     model.slopes, model.shift = _fit_scores(np.array(found), label)
