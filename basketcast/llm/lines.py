@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketcast.llm.memory import releasing
 from basketcast.llm.names import free_names
 from basketcast.sources.tables import write_and_reload
 
@@ -134,6 +135,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     common_from = max(MIN_COMMON, total // MAX_COMMON)
     common = _index(repeated.where(F.col("copies") >= common_from).toPandas())
 
+    @releasing
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             known, later = _later_copies(rows, common)
@@ -159,6 +161,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     joined = docs.join(dropped, F.col("doc_id") == F.col(of_document), "left").drop(of_document)
     joined = joined.withColumn(line_keys, F.when(F.col(dropped_keys).isNotNull(), _keys(F.col("text"), min_chars)))
 
+    @releasing
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, lines, gone = [], [], []

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketcast.llm.memory import releasing
 from basketcast.llm.runs import whole_runs
 from basketcast.llm.shingles import WordHashes, shingle_set
 from basketcast.operators.graph import connected_components
@@ -180,6 +181,7 @@ def _survivors(buckets: DataFrame, bounds: list[int], similarity: float | None =
     dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     keys = ["bucket", "low", "high"]
 
+    @releasing
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in whole_runs(batches, keys):
             ids = rows["doc_id"].to_numpy()
@@ -214,6 +216,7 @@ def near_duplicates(
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
 
+    @releasing
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, multipliers = WordHashes(), _multipliers()
         mix = multipliers[: ROWS] ^ np.uint64(0x5851F42D4C957F2D)
@@ -244,6 +247,7 @@ def near_duplicates(
     shared = write_and_reload(placed.join(shared, "bucket"), "buckets")
     signatures = firsts.select("doc_id", "signature")
 
+    @releasing
     def shingle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = WordHashes()
         for rows in batches:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketcast.llm.memory import releasing
 from basketcast.llm.names import free_names
 from basketcast.llm.runs import whole_runs
 from basketcast.llm.shingles import WordHashes, rolling
@@ -80,6 +81,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < REACH + RUN:
         raise ValueError(f"min_words must be at least {REACH + RUN}")
 
+    @releasing
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordHashes()
         for whole in batches:
@@ -93,6 +95,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 columns = [pa.array(keys.view(np.int64)), pa.array(ids), pa.array(starts.astype(np.int32)), held]
                 yield pa.record_batch(columns, ["key", "doc_id", "start", "stretches"])
 
+    @releasing
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, starts in whole_runs(batches, ["key"]):
             sizes = np.diff([*starts, len(rows)])
@@ -140,6 +143,7 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     # Both sides grow with the corpus, so they meet by a shuffle at any size.
     joined = docs.join(spans.hint("merge"), F.col("doc_id") == F.col(of_document), "left").drop(of_document)
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")

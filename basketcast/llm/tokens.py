@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from basketcast.llm.memory import releasing
+
 TABLE_BYTES = 80_000_000
 LONG_WORD = 64
 
@@ -141,6 +143,7 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     as they are; other columns are not read.
     """
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer)
         for batch in batches:
@@ -158,6 +161,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     Null and empty texts have none; every row stays, repeated ones too.
     """
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer)
         for batch in batches:
@@ -174,6 +178,7 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Rows without ids have an empty text; every row stays, repeated ones too.
     """
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = word_table(tokenizer).processor
         for batch in batches:
@@ -192,6 +197,7 @@ def round_trip(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer)
         for batch in batches:
@@ -217,6 +223,7 @@ def pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int = 0, keep_ids
     """
     end = np.array([end_id], dtype="<u4").tobytes()
 
+    @releasing
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer)
         for batch in batches:

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketcast.llm.memory import releasing
+
 DECAY = 0.7
 SPAN = 8
 LANDMARKS = 300
@@ -217,6 +219,7 @@ def train(
     chosen = chosen.withColumn("read", read).where(F.col("read") < characters).select("doc_id", "toxic")
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
 
+    @releasing
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame(columns=["doc_id", "text", "toxic"]), *batches]).sort_values(["doc_id", "text"])
         model = learn(rows["text"].tolist(), rows["toxic"].astype(int).tolist())
@@ -234,6 +237,7 @@ def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
     """``docs`` with the probability (0 to 1) that each whole text is toxic, in ``column`` (replaced
     if present). Null and empty texts get the score of a text without any toxic word."""
 
+    @releasing
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table: dict[str, float] = {}
         for batch in texts:
