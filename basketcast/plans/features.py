@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast.operators import covis as cv
@@ -124,6 +124,15 @@ def extended_features_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_and_reload(feats, "extended_features_from_log")
 
 
+def clicked_features(sessions: DataFrame, matrix: DataFrame, popular: Column, keep: Reuse, name: str) -> DataFrame:
+    """Seventeen features for the candidates of those ``sessions`` that have clicks, from a three-kind
+    ``matrix`` and the ``popular`` items; candidates and features are written as tables called after ``name``."""
+    pool = write_and_reload(generate_candidates(sessions, matrix, popular, skip_clickless=True), f"{name}_candidates")
+    items = keep(ft.history_items(ft.histories_from_log(sessions)))
+    feats = ft.features_from_items(pool, items, click_matrix(matrix), ft.hot_items(items))
+    return write_and_reload(feats, f"{name}_features")
+
+
 def log_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seventeen features for the training sessions that have clicks, from the training log alone.
 
@@ -133,11 +142,7 @@ def log_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     with Reuse() as keep:
         train = keep(load_log(spark, data_dir, "train_sessions"))
         matrix = write_and_reload(cv.windowed_matrices(train), "log_matrix", ["kind"])
-        pool = generate_candidates(train, matrix, popular_items(train), skip_clickless=True)
-        pool = write_and_reload(pool, "log_candidates")
-        items = keep(ft.history_items(ft.histories_from_log(train)))
-        feats = ft.features_from_items(pool, items, click_matrix(matrix), ft.hot_items(items))
-        return write_and_reload(feats, "log_features")
+        return clicked_features(train, matrix, popular_items(train), keep, "log")
 
 
 SAME_VALUE = 1e-12

@@ -10,20 +10,22 @@ from basketcast.functions.columns import EVENT_TYPES
 from basketcast.operators import covis as cv
 from basketcast.operators import features as ft
 from basketcast.operators import labels as lb
+from basketcast.operators import popularity as pop
 from basketcast.operators import ranking as rk
+from basketcast.operators import renewal as rn
 from basketcast.operators.submission import format_typed_lists
 from basketcast.plans.candidates import generate_candidates, popular_items
-from basketcast.plans.features import stored_candidates, stored_click_matrix, test_feature_frame
+from basketcast.plans.features import clicked_features, stored_candidates, stored_click_matrix, test_feature_frame
 from basketcast.plans.labels import TARGETS, future_labels, labeled_training_rows
 from basketcast.sources.logs import load_log
 from basketcast.sources.stored import click_matrix
 from basketcast.sources.tables import Reuse, new_location, write_and_reload, write_submission_and_reload
 
 
-def fit_and_save(labeled: DataFrame, root: str) -> DataFrame:
-    """Fit the three rankers on ``labeled``, save them below ``root`` and return one row per type
+def fit_and_save(labeled: DataFrame, root: str, features: tuple[str, ...] = ft.BASE_FEATURES, **params) -> DataFrame:
+    """Fit the three rankers on the ``features`` of ``labeled``, save them below ``root`` and return one row per type
     with the model path, the training rows and the positive rows."""
-    paths = rk.save_rankers(rk.train_rankers(labeled, ft.BASE_FEATURES), root)
+    paths = rk.save_rankers(rk.train_rankers(labeled, features, **params), root)
     counts = labeled.agg(
         F.count(F.lit(1)).alias("rows"), *[F.sum(F.col(t)).cast("bigint").alias(t) for t in TARGETS]
     )
@@ -126,3 +128,32 @@ def log_to_ranked_submission(spark: SparkSession, data_dir: str) -> DataFrame:
         "chain_test_features",
     )
     return write_submission_and_reload(rank_and_format(test_feats, model_folder(summary)), "chain_submission")
+
+
+def second_generation_submission(spark: SparkSession, data_dir: str, seed: int = 0, **params) -> DataFrame:
+    """The ranker chain that needs no later log: a random cut through each training session gives the
+    histories to learn from and the later events to learn to predict.
+
+    Windowed matrix, popular items and candidates come from the histories. The rankers learn from all seventeen
+    features, are saved, and then rank the candidates of the test sessions; a session without clicks gets the
+    popular items. ``params`` go to the classifiers. Fails when a target has a single class.
+    """
+    cut = write_and_reload(rn.split_log(load_log(spark, data_dir, "train_sessions"), seed), "second_split")
+    histories, futures = rn.sides(cut)
+    with Reuse() as keep:
+        histories = keep(histories)
+        popular = pop.literal_list(pop.top_popular(pop.item_popularity(histories), 50))
+        matrix = write_and_reload(cv.windowed_matrices(histories), "second_matrix", ["kind"])
+        features = clicked_features(histories, matrix, popular, keep, "second_train")
+        labeled = keep(lb.attach_labels(features, lb.label_events(futures)))
+        lb.require_both_classes(labeled, TARGETS)
+        summary = fit_and_save(labeled, new_location(spark, "second_rankers"), ft.EXTENDED_FEATURES, **params)
+
+        test = keep(load_log(spark, data_dir, "test_sessions"))
+        features = clicked_features(test, matrix, popular, keep, "second_test")
+        ranked = rk.rank_predictions(rk.predict(features, rk.load_rankers(model_folder(summary))))
+        every = test.select("session", F.explode(F.array(*[F.lit(t) for t in EVENT_TYPES])).alias("type"))
+        lists = every.join(ranked, ["session", "type"], "left").select(
+            "session", "type", F.coalesce("items", F.slice(popular, 1, 20)).alias("items")
+        )
+        return write_submission_and_reload(format_typed_lists(lists), "second_generation_submission")
