@@ -25,14 +25,14 @@ def stored_click_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return click_matrix(stored_matrix(spark, data_dir, ("clicks",)))
 
 
-def train_feature_frame(spark: SparkSession, data_dir: str, keep=no_reuse) -> DataFrame:
-    """Base features of the training candidate pool against the training click matrix.
+def train_feature_frame(spark: SparkSession, data_dir: str, keep=no_reuse, log: str = "train_sessions") -> DataFrame:
+    """Base features of the candidate pool of the sessions in ``log`` against that log's click matrix.
 
-    The distinct training sessions feed the matrix, the popular list, the recent clicks and the
+    The distinct sessions feed the matrix, the popular list, the recent clicks and the
     histories; the matrix feeds the pool and the features; the history summaries are read three
     times. With a :class:`Reuse` as ``keep`` each of them is computed once.
     """
-    train = keep(load_log(spark, data_dir, "train_sessions"))
+    train = keep(load_log(spark, data_dir, log))
     matrix = keep(cv.typed_adjacent_matrix(train))
     pool = pool_from_log(train, train, matrix)
     items = keep(ft.history_items(ft.histories_from_log(train)))

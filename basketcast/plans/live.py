@@ -5,7 +5,7 @@ trigger and a fixed folder, and a restart resumes from the checkpoint there."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketcast.functions.columns import parse_item_id, utc_day
@@ -108,24 +108,28 @@ def live_click_to_order(spark: SparkSession, data_dir: str, span_seconds: int =
     return orders.traced_orders(spark, root)
 
 
+def live_features(sessions: DataFrame, matrix: DataFrame, popular: Column) -> DataFrame:
+    """Base features of the candidates that live ``sessions`` get from a three-kind ``matrix``."""
+    pool = write_and_reload(generate_candidates(sessions, matrix, popular), "live_rankings_candidates")
+    return base_features(pool, histories_from_log(sessions), click_matrix(matrix))
+
+
 def live_ranked_recommendations(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Twenty items per live session and event type, ranked by saved models as the sessions change.
 
-    ``model_root`` is a folder of rankers saved earlier, one subfolder per event type. Without it they are
-    trained and saved first; the stream itself only loads them.
+    ``model_root`` is a folder of rankers saved earlier, one subfolder per event type. Without it those in
+    service are used, or trained and saved first if there are none; the stream itself only loads them.
     """
-    from basketcast.plans.ranking import model_folder, train_rankers
+    from basketcast.plans.ranking import served_rankers
 
-    model_root = model_root or model_folder(train_rankers(spark, data_dir))
+    model_root = model_root or served_rankers(spark, data_dir)
     root = new_location(spark, "live_rankings")
     matrix = write_and_reload(stored_matrix(spark, data_dir), "live_rankings_matrix")
     popular = pop.literal_list(pop.top_popular(pop.item_popularity(load_log(spark, data_dir, "train_sessions")), 50))
     models = load_rankers(model_root)
 
     def rank(sessions: DataFrame) -> DataFrame:
-        pool = write_and_reload(generate_candidates(sessions, matrix, popular), "live_rankings_candidates")
-        features = base_features(pool, histories_from_log(sessions), click_matrix(matrix))
-        return rank_predictions(predict(features, models))
+        return rank_predictions(predict(live_features(sessions, matrix, popular), models))
 
     live.run_to_end(lambda: live.maintain_rankings(_feed(spark, data_dir), root, rank))
     return latest_per_key(read_batches(spark, f"{root}/rankings", live.RANKINGS_SCHEMA), ["session", "type"])

@@ -19,7 +19,9 @@ from basketcast.plans.features import clicked_features, stored_candidates, store
 from basketcast.plans.labels import TARGETS, future_labels, labeled_training_rows
 from basketcast.sources.logs import load_log
 from basketcast.sources.stored import click_matrix
-from basketcast.sources.tables import Reuse, new_location, write_and_reload, write_submission_and_reload
+from basketcast.sources.tables import Reuse, current_version, new_location, write_and_reload, write_submission_and_reload
+
+RANKERS_CONF = "spark.basketcast.rankers"
 
 
 def fit_and_save(labeled: DataFrame, root: str, features: tuple[str, ...] = ft.BASE_FEATURES, **params) -> DataFrame:
@@ -47,11 +49,11 @@ def fit_and_save(labeled: DataFrame, root: str, features: tuple[str, ...] = ft.B
     return per_type.select("m.type", "m.model_path", "rows", "m.positives")
 
 
-def train_rankers(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_rankers(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Fit one boosted-tree classifier per event type on the labeled training rows and save the
     three models; returns their paths with the training row and positive counts."""
     labeled = labeled_training_rows(spark, data_dir)
-    return fit_and_save(labeled, new_location(spark, "rankers"))
+    return fit_and_save(labeled, new_location(spark, "rankers"), **params)
 
 
 def rank_and_format(features: DataFrame, model_root: str) -> DataFrame:
@@ -68,6 +70,13 @@ def model_folder(summary: DataFrame) -> str:
     return path.rsplit("/", 1)[0]
 
 
+def served_rankers(spark: SparkSession, data_dir: str, **params) -> str:
+    """The folder of the rankers in service: the newest version below the name that
+    ``spark.basketcast.rankers`` gives. Without the setting or a version, rankers are trained."""
+    name = spark.conf.get(RANKERS_CONF, None)
+    return (name and current_version(spark, name)) or model_folder(train_rankers(spark, data_dir, **params))
+
+
 def ranked_submission(spark: SparkSession, data_dir: str, model_root: str | None = None) -> DataFrame:
     """Score the stored test candidates with three rankers and write each session's top 20 per
     event type as a submission CSV.
