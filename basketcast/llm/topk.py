@@ -50,13 +50,24 @@ def search_block(
             yield int(query_ids[q]), int(ids[alive[i]]), int(score[i])
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Whole numbers as bytes, in the narrowest type that holds them all."""
+    fits = (narrow for kind in ("<i2", "<i4") if ((narrow := values.astype(kind)) == values).all())
+    return next(fits, values.astype("<i8")).tobytes()
+
+
+def unpacked(data: bytes, rows: int, size: int) -> np.ndarray:
+    """What :func:`packed` made of ``rows`` vectors of length ``size``, as 64-bit numbers."""
+    return np.frombuffer(data, f"<i{len(data) // (rows * size)}").reshape(rows, size).astype("<i8")
+
+
 def _blocks(vectors: DataFrame, block: F.Column, names: tuple[str, str]) -> DataFrame:
     """Vectors of one length and block as one row: their ids and values as arrays of bytes."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.stack(rows["values"].to_numpy()).astype("<i8")
         ids = rows["vec_id"].to_numpy("<i8").tobytes()
-        return pd.DataFrame([[rows["size"].iloc[0], rows["block"].iloc[0], ids, values.tobytes()]])
+        return pd.DataFrame([[rows["size"].iloc[0], rows["block"].iloc[0], ids, packed(values)]])
 
     schema = f"size int, block long, {names[0]} binary, {names[1]} binary"
     return vectors.withColumn("block", block.cast("long")).groupBy("size", "block").applyInPandas(run, schema)
@@ -84,12 +95,14 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5) -> DataFrame:
         for batch in batches:
             for row in batch.itertuples():
                 ids, query_ids = np.frombuffer(row.ids, "<i8"), np.frombuffer(row.query_ids, "<i8")
-                columns = np.ascontiguousarray(np.frombuffer(row.vectors, "<i8").reshape(len(ids), -1).T)
-                queries = np.frombuffer(row.queries, "<i8").reshape(len(query_ids), -1)
+                columns = np.ascontiguousarray(unpacked(row.vectors, len(ids), row.size).T)
+                queries = unpacked(row.queries, len(query_ids), row.size)
                 yield pd.DataFrame(search_block(queries, query_ids, columns, ids, k), columns=names)
 
     names = ["query_id", "vec_id", "score"]
-    found = held.join(asked, ["size", "block"]).mapInPandas(run, "query_id long, vec_id long, score long")
+    # The queries are copied to every block, which Spark's size estimate leaves out: a broadcast of what looks
+    # small would pass all copies through the driver.
+    found = held.join(asked.hint("merge"), ["size", "block"]).mapInPandas(run, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

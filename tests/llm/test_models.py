@@ -36,6 +36,19 @@ def test_nearest_vectors_equal_a_full_scan(spark):
     assert got == expected
 
 
+def test_copies_of_the_queries_never_pass_through_the_driver(spark):
+    vectors = spark.range(200).select(F.col("id").alias("vec_id"), F.array("id", F.col("id") * 70_000).alias("values"))
+    found = topk.nearest(vectors, F.col("vec_id") % 50 == 0)
+    assert found.count() == 20
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_numbers_come_back():
+    for top in (3, -(2**15), 2**15, 2**31, 2**62):
+        values = np.array([[0, top], [-1, 1]])
+        assert (topk.unpacked(topk.packed(values), 2, 2) == values).all()
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     held_out = F.col("doc_id") % 4 == 2
