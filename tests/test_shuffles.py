@@ -3,6 +3,7 @@
 import pytest
 
 from basketcast.operators import features as ft
+from basketcast.operators import labels as lb
 from basketcast.operators import retrieval as rt
 
 
@@ -33,3 +34,14 @@ def test_neighbours_travel_as_lists(sessions, matrix):
     aggregates = ft.covis_aggregates(candidates, ft.history_items(ft.histories_from_log(sessions)), matrix)
     assert opened_after_shuffle(aggregates)
     assert {(r.co_max, r.co_sum) for r in aggregates.where("candidate = 109").collect()} == {(10.0, 40.0)}
+
+
+def test_features_stay_in_place_for_their_labels(spark, sessions, matrix):
+    candidates = rt.score_blended(rt.recent_clicks(sessions, 20), matrix)
+    features = ft.base_features(candidates, ft.histories_from_log(sessions), matrix)
+    later = spark.createDataFrame([(1, "clicks", 100), (1, "orders", 101), (2, "carts", 9)], "session long, type string, aid long")
+    labeled = lb.attach_labels(features, later)
+    plan = labeled._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(session" in line and "candidate" in line]
+    found = {(r.session, r.candidate, r.clicks_label, r.carts_label, r.orders_label) for r in labeled.collect()}
+    assert len(found) == 30 * 50 and {(1, 100, 1, 0, 0), (1, 101, 0, 0, 1), (2, 100, 0, 0, 0)} <= found
