@@ -164,3 +164,19 @@ def test_saved_rankers_serve_without_training(spark, data_root, planted, scratch
     rows = ranking.ranked_submission(spark, f"{data_root}/sf0.001", f"{scratch}/models").collect()
     assert rows and {r["session_type"].split("_")[1] for r in rows} == {"clicks", "carts", "orders"}
     assert all(0 < len(r["labels"].split()) <= 20 for r in rows)
+
+
+def test_rankers_learn_from_equal_rows_once(spark, planted, monkeypatch):
+    seen, fit = [], rk.GBTClassifier._fit
+    monkeypatch.setattr(rk.GBTClassifier, "_fit", lambda self, rows: seen.append(rows) or fit(self, rows))
+    copies = planted.crossJoin(spark.range(20).select())
+    rk.train_rankers(copies, BASE_FEATURES, ("clicks",), maxIter=1)
+    assert seen[0].count() <= planted.count() + 2 * rk.PARTS < copies.count()
+    bins = rk.feature_bins(copies, BASE_FEATURES)
+    counted = bins.transform(copies).groupBy(*bins.getOutputCols(), "clicks_label").count().withColumnRenamed("count", "n")
+    dealt = rk.weighted_rows(counted, BASE_FEATURES, "clicks_label", parts=10)
+    totals = dealt.groupBy("clicks_label").agg(F.sum("weight").alias("weight"), F.max("weight").alias("most")).collect()
+    assert len(totals) == 2
+    for row in totals:
+        rows = copies.where(F.col("clicks_label") == row["clicks_label"]).count()
+        assert row["weight"] == pytest.approx(rows) and row["most"] <= rows / 10
