@@ -61,6 +61,17 @@ def test_closing_resumes_after_a_stop(spark, scratch):
     assert sorted(map(tuple, found)) == sorted(late) and len(late) == 2
 
 
+def test_closing_is_exact_and_needs_no_python_per_session(spark, scratch):
+    start, tick = datetime(2026, 4, 6), timedelta(microseconds=1)
+    # Made-up feed: session 1 waits a microsecond longer than the gap, session 2 exactly the gap.
+    rows = [(1, 10, 1, "clicks", start), (2, 20, 1, "clicks", start + tick), (3, 30, 1, "clicks", start + DAY + tick)]
+    spark.createDataFrame(rows, LIVE_SCHEMA).write.parquet(f"{scratch}/feed")
+    query = closing.close_sessions(read_feed(spark, f"{scratch}/feed"), scratch, f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert "Pandas" not in query._jsq.explainInternal(False)
+    assert [r.session for r in read_batches(spark, f"{scratch}/closed", closing.CLOSED_SCHEMA).collect()] == [1]
+
+
 def test_rankings_come_from_saved_models_only(spark, scratch, data_root, monkeypatch):
     # Made-up training rows: enough to save three small models.
     rows = [(*(float((i * (j + 3)) % 7) for j in range(len(BASE_FEATURES))), i % 2, i % 3 % 2, i % 5 % 2) for i in range(200)]
