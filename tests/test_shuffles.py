@@ -1,10 +1,15 @@
 """Items meet their sessions with all neighbours in one row, so shuffles grow with events, not with neighbours."""
 
+import os
+import time
+
 import pytest
 
 from basketcast.operators import features as ft
 from basketcast.operators import labels as lb
 from basketcast.operators import retrieval as rt
+from basketcast.operators import skew
+from basketcast.sources.tables import write_table
 
 
 @pytest.fixture()
@@ -45,3 +50,27 @@ def test_features_stay_in_place_for_their_labels(spark, sessions, matrix):
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(session" in line and "candidate" in line]
     found = {(r.session, r.candidate, r.clicks_label, r.carts_label, r.orders_label) for r in labeled.collect()}
     assert len(found) == 30 * 50 and {(1, 100, 1, 0, 0), (1, 101, 0, 0, 1), (2, 100, 0, 0, 0)} <= found
+
+
+def test_opened_lists_get_tasks_by_their_number(sessions, matrix, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1)
+    scores = rt.score_blended(rt.recent_clicks(sessions, 20), matrix)
+    assert scores.rdd.getNumPartitions() == 30 * 4 and scores.count() == 30 * 50
+    aggregates = ft.covis_aggregates(scores, ft.history_items(ft.histories_from_log(sessions)), matrix)
+    assert aggregates.rdd.getNumPartitions() == 30 * 4 and aggregates.count() == 30 * 50
+
+
+def test_a_written_table_leaves_no_shuffle_files(spark, scratch):
+    folders = [str(d) for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files() -> set[str]:
+        return {f for folder in folders for _, _, files in os.walk(folder) for f in files if f.startswith("shuffle_")}
+
+    before = shuffle_files()
+    numbers = spark.range(1000).repartition(3, "id")
+    write_table(numbers, "numbers", path=f"{scratch}/numbers")
+    deadline = time.time() + 20
+    while shuffle_files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert numbers.count() == spark.read.parquet(f"{scratch}/numbers").count() == 1000
