@@ -9,6 +9,7 @@ from basketcast.operators import features as ft
 from basketcast.operators import labels as lb
 from basketcast.operators import retrieval as rt
 from basketcast.operators import skew
+from basketcast.plans import evaluation
 from basketcast.sources.tables import write_table
 
 
@@ -74,3 +75,12 @@ def test_a_written_table_leaves_no_shuffle_files(spark, scratch):
         time.sleep(0.2)
     assert not shuffle_files() - before
     assert numbers.count() == spark.read.parquet(f"{scratch}/numbers").count() == 1000
+
+
+def test_settings_are_measured_one_matrix_at_a_time(sessions, scratch, monkeypatch):
+    for name in ("train_sessions", "train_futures"):
+        sessions.write.parquet(f"{scratch}/{name}.parquet")
+    written, write = [], evaluation.write_and_reload
+    monkeypatch.setattr(evaluation, "write_and_reload", lambda df, name: written.append(write(df, name)) or written[-1])
+    assert evaluation.retrieval_settings_search(sessions.sparkSession, scratch).count() == 27
+    assert [sorted(r.setting for r in part.select("setting").distinct().collect()) for part in written] == [[0, 1, 2], [3, 4, 5], [6, 7, 8]]
