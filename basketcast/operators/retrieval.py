@@ -140,12 +140,12 @@ def candidate_pool(
     A popular item that was scored but ranks below ``k`` appears under neither source. Sessions in
     ``sessions`` without scores get all popular items.
 
-    One pass over the scores: after the per-session ranking (already partitioned by session), a
-    single aggregate per session keeps the top ``k`` and the scored popular items, which a left
-    join to the session ids turns into both kinds of rows.
+    One pass over the scores: after the per-session ranking (already partitioned by session), only the
+    top ``k`` and the scored popular items go on. A single aggregate per session collects them, and a left
+    join to the session ids turns them into both kinds of rows.
     """
-    ranked_scores = rank_scores(scores)
-    per_session = ranked_scores.groupBy("session").agg(
+    needed = (F.col("rank") <= k) | F.array_contains(popular, F.col("candidate"))
+    per_session = rank_scores(scores).where(needed).groupBy("session").agg(
         F.collect_list(
             F.when(F.col("rank") <= k, F.struct("rank", "candidate", F.col("score").cast("double").alias("score")))
         ).alias("top"),

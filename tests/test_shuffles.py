@@ -4,6 +4,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketcast.operators import features as ft
 from basketcast.operators import labels as lb
@@ -42,6 +43,17 @@ def test_neighbours_travel_as_lists(sessions, matrix):
     assert {(r.co_max, r.co_sum) for r in aggregates.where("candidate = 109").collect()} == {(10.0, 40.0)}
 
 
+def test_only_scores_that_a_pool_needs_are_collected(sessions, matrix):
+    scores = rt.score_blended(rt.recent_clicks(sessions, 20), matrix)
+    popular = F.array(F.lit(100), F.lit(999)).cast("array<bigint>")
+    pool = rt.candidate_pool(sessions, scores, popular, k=2)
+    plan = pool._jdf.queryExecution().executedPlan().toString().splitlines()
+    ranked = next(i for i, line in enumerate(plan) if "Window [row_number()" in line)
+    assert "Filter" in plan[ranked - 1] and "rank" in plan[ranked - 1]
+    found = {(r.candidate, r.source) for r in pool.collect()}
+    assert found == {(149, "co_vis"), (148, "co_vis"), (999, "popular")} and pool.count() == 30 * 3
+
+
 def test_features_stay_in_place_for_their_labels(spark, sessions, matrix):
     candidates = rt.score_blended(rt.recent_clicks(sessions, 20), matrix)
     features = ft.base_features(candidates, ft.histories_from_log(sessions), matrix)
